@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from dayledger.schemas import DAILY_METRICS_COLUMNS, EVENTS_BY_TYPE_COLUMNS
 
-# Relative standard deviation of the approximate distinct counts. At 0.5% the
-# 2% error allowance is four standard deviations.
-APPROX_RSD = 0.005
+# Size of the HyperLogLog sketches behind approximate user counts: 2^16
+# buckets, a relative standard error of about 0.4%, so a 2% error allowance
+# is five standard errors. Sketches have a fixed size (tens of KB) whatever
+# the number of users, and sketches of different dates merge.
+SKETCH_LG_K = 16
 
 
 def dates_of(df: DataFrame) -> DataFrame:
@@ -110,17 +112,24 @@ def range_active_users(curated: DataFrame) -> DataFrame:
     )
 
 
+def user_sketches(curated: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per date: curated rows and a mergeable HyperLogLog sketch of its users."""
+    return curated.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("total_events"),
+        F.hll_sketch_agg("user_id", lg_k).alias("users_sketch"),
+    )
+
+
 def approx_daily_active_users(
-    curated: DataFrame, dates: DataFrame | None = None, rsd: float = APPROX_RSD
+    curated: DataFrame, dates: DataFrame | None = None, lg_k: int = SKETCH_LG_K
 ) -> DataFrame:
-    """Per date: exact curated rows and a HyperLogLog estimate of distinct users.
+    """Per date: exact curated rows and an estimate of distinct users.
 
     The estimate never exceeds the exact row count, and is 0 exactly for a
     date without curated rows.
     """
-    per_date = curated.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.approx_count_distinct("user_id", rsd).alias("dau_estimate"),
+    per_date = user_sketches(curated, lg_k).select(
+        "dt", "total_events", F.hll_sketch_estimate("users_sketch").alias("dau_estimate")
     )
     out = _with_all_dates(per_date, dates, ["total_events", "dau_estimate"])
     return out.select(
@@ -130,14 +139,21 @@ def approx_daily_active_users(
     )
 
 
-def approx_range_active_users(curated: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Exact curated rows over all dates and an estimate of distinct users."""
-    return curated.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.approx_count_distinct("user_id", rsd).alias("users_estimate"),
-    ).select(
+def approx_range_active_users(curated: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact curated rows over all dates and an estimate of distinct users.
+
+    Per-date sketches are merged, so a user active on many dates counts once
+    and stored daily sketches could answer any date range without the events.
+    """
+    merged = user_sketches(curated, lg_k).agg(
+        F.coalesce(F.sum("total_events"), F.lit(0)).cast("bigint").alias("total_events"),
+        F.hll_union_agg("users_sketch").alias("sketch"),
+    )
+    return merged.select(
         "total_events",
-        F.least(F.col("users_estimate"), F.col("total_events")).cast("bigint").alias("users_estimate"),
+        F.least(F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)), F.col("total_events"))
+        .cast("bigint")
+        .alias("users_estimate"),
     )
 
 
@@ -155,4 +171,5 @@ __all__ = [
     "metrics_preview",
     "range_active_users",
     "rank_event_types",
+    "user_sketches",
 ]
