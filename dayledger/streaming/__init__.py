@@ -7,6 +7,7 @@ from dayledger.streaming.ingest import (
     raw_stream,
     read_daily_state,
     read_events_by_type_state,
+    read_streamed_curated,
     start_curated_stream,
     start_daily_state_stream,
     start_events_by_type_stream,
@@ -19,6 +20,7 @@ __all__ = [
     "raw_stream",
     "read_daily_state",
     "read_events_by_type_state",
+    "read_streamed_curated",
     "start_curated_stream",
     "start_daily_state_stream",
     "start_events_by_type_stream",
