@@ -142,12 +142,40 @@ def malformed_lines_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
+# Raw file names carry the producer's hour: events-YYYYMMDD-HHMM-...jsonl
+FILE_HOUR_PATTERN = r"^events-(\d{8}-\d{4})-"
+
+
+def late_files(lines: DataFrame, min_delay_hours: float = 24.0) -> DataFrame:
+    """Raw files that landed at least ``min_delay_hours`` after the hour in their name.
+
+    One row per late ``(dt, file_name)``: the hour from the name, the landing
+    time, the delay in hours and the file's line count. Files whose name
+    carries no hour are not reported.
+    """
+    hour_text = F.regexp_extract("file_name", FILE_HOUR_PATTERN, 1)
+    per_file = lines.groupBy("dt", "file_name").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    # The hour in the name is UTC; the zone is given so the session zone does not matter.
+    hour = F.to_timestamp(F.when(hour_text != "", F.concat(hour_text, F.lit("Z"))), "yyyyMMdd-HHmmX")
+    delay = (F.unix_micros("landed_at") - F.unix_micros("file_hour")) / F.lit(3.6e9)
+    return (
+        per_file.withColumn("file_hour", hour)
+        .withColumn("delay_hours", delay)
+        .where(F.col("delay_hours") >= F.lit(min_delay_hours))
+        .select("dt", "file_name", "file_hour", "landed_at", "delay_hours", "lines")
+    )
+
+
 __all__ = [
     "RAW_FIELDS",
     "conflicting_duplicates",
     "cross_date_duplicates",
     "ingest_stats",
     "late_events",
+    "late_files",
     "malformed_lines_by_file",
     "reject_counts_by_rule",
     "with_dup_rate",

@@ -153,6 +153,11 @@ def malformed_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.malformed_lines_by_file(landing_log(spark, tables_dir))
 
 
+def late_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files that landed a day or more after their hour."""
+    return quality.late_files(landing_log(spark, tables_dir))
+
+
 # ------------------------------------------------------------ events table
 
 
