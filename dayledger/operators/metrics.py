@@ -25,8 +25,8 @@ SKETCH_LG_K = 16
 
 
 def dates_of(df: DataFrame) -> DataFrame:
-    """The distinct ``dt`` labels of a DataFrame, as a one-column table."""
-    return df.select("dt").distinct()
+    """The distinct non-null ``dt`` labels of a DataFrame, as a one-column table."""
+    return df.select("dt").where(F.col("dt").isNotNull()).distinct()
 
 
 def _with_all_dates(per_date: DataFrame, dates: DataFrame | None, zero_cols: list[str]) -> DataFrame:

@@ -245,7 +245,7 @@ WITH raw AS (
   WHERE n = 1
 )
 SELECT p.dt AS event_date, count(c.event_id) AS total_events, count(DISTINCT c.user_id) AS dau
-FROM (SELECT DISTINCT dt FROM raw) p LEFT JOIN curated c ON c.dt = p.dt
+FROM (SELECT DISTINCT dt FROM raw WHERE dt IS NOT NULL) p LEFT JOIN curated c ON c.dt = p.dt
 GROUP BY p.dt
 """
 
@@ -325,3 +325,74 @@ SELECT dt, 'aggregate' AS job, forced,
             ELSE 'run' END AS action
 FROM decided
 """
+
+_AUDIT_VERSIONS_SQL = """
+WITH versions AS (
+  SELECT path, body, min(captured_at) AS captured_at
+  FROM audit_documents GROUP BY path, body
+), parsed AS (
+  SELECT path, captured_at, body FROM versions
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+), flat AS (
+  SELECT path,
+         regexp_extract(path, '([^/]+)\\.json$', 1) AS job,
+         json_extract_string(body, '$.dt') AS dt,
+         json_extract_string(body, '$.status') AS status,
+         json_extract_string(body, '$.reason') AS reason,
+         json_extract_string(body, '$.error') AS error,
+         CAST(json_extract_string(body, '$.written_at_utc') AS TIMESTAMPTZ) AS written_at_utc,
+         captured_at,
+         CAST(json_extract(body, '$.elapsed_seconds') AS DOUBLE) AS elapsed_seconds,
+         CAST(json_extract(body, '$.raw') AS BIGINT) AS raw,
+         CAST(json_extract(body, '$.valid') AS BIGINT) AS valid,
+         CAST(json_extract(body, '$.dedup') AS BIGINT) AS dedup,
+         CAST(json_extract(body, '$.dup_removed') AS BIGINT) AS dup_removed,
+         CAST(json_extract(body, '$.dup_rate') AS DOUBLE) AS dup_rate,
+         CAST(json_extract(body, '$.daily_metrics.total_events') AS BIGINT) AS total_events,
+         CAST(json_extract(body, '$.daily_metrics.dau') AS BIGINT) AS dau,
+         CAST(json_extract(body, '$.events_requested') AS BIGINT) AS events_requested,
+         CAST(json_extract(body, '$.downstream_force') AS BOOLEAN) AS forced
+  FROM parsed
+)
+"""
+
+AUDIT_IMPORT_SQL = _AUDIT_VERSIONS_SQL + """
+SELECT * FROM flat
+"""
+
+AUDIT_LATEST_SQL = _AUDIT_VERSIONS_SQL + """
+SELECT dt, job, status, written_at_utc, raw, valid, dedup, dup_rate, total_events, dau
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, job ORDER BY written_at_utc DESC, path DESC) AS n
+      FROM flat) t
+WHERE n = 1
+"""
+
+AUDIT_RUN_HISTORY_SQL = _AUDIT_VERSIONS_SQL + """
+SELECT dt, job, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'success') AS succeeded,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       min(written_at_utc) AS first_run, max(written_at_utc) AS last_run
+FROM flat GROUP BY dt, job
+"""
+
+FAILED_DATES_SQL = _AUDIT_VERSIONS_SQL + """
+SELECT dt, job, written_at_utc, error
+FROM (SELECT *, row_number() OVER (PARTITION BY dt, job ORDER BY written_at_utc DESC, path DESC) AS n
+      FROM flat WHERE job IN ('ingest', 'aggregate')) t
+WHERE n = 1 AND status = 'failed'
+"""
+
+JOB_DURATION_SQL = _AUDIT_VERSIONS_SQL + """
+SELECT job, count(*) AS runs, min(elapsed_seconds) AS min_seconds, max(elapsed_seconds) AS max_seconds,
+       avg(elapsed_seconds) AS mean_seconds,
+       CAST(sum(CASE WHEN job = 'ingest' THEN dedup WHEN job = 'aggregate' THEN total_events END) AS BIGINT)
+         AS total_events_written
+FROM flat WHERE status = 'success' AND elapsed_seconds IS NOT NULL
+GROUP BY job
+"""
+
+AUDIT_REJECTS_SQL = """
+SELECT doc_id, path FROM audit_documents
+WHERE NOT CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+"""
