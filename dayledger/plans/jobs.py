@@ -78,12 +78,20 @@ def _date_frame(spark: SparkSession, dates: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
+def _flush(spark: SparkSession, layout: Layout, rows: list[dict[str, Any]], buffer: list | None) -> None:
+    if buffer is None:
+        append_audit(spark, layout.audit, rows)
+    else:
+        buffer.extend(rows)
+
+
 def ingest(
     spark: SparkSession,
     layout: Layout,
     dates: Iterable[str],
     force: bool = False,
     raise_on_failure: bool = True,
+    audit_buffer: list | None = None,
 ) -> list[DateResult]:
     """Curate raw dates into the curated table.
 
@@ -92,6 +100,9 @@ def ingest(
     the raw JSON Lines with the fixed schema, validates, deduplicates by
     ``event_id``, stamps one ``ingested_at`` for the run and replaces the
     date. All dates to run share one scan and one shuffle.
+
+    Audit rows are appended when the job ends, or collected into
+    ``audit_buffer`` when the caller writes them together with its own.
     """
     dates = _validate_dates(dates)
     run_id = uuid.uuid4().hex
@@ -132,7 +143,7 @@ def ingest(
                               forced=force, elapsed_seconds=elapsed,
                               input_path=layout.partition(layout.raw, d))
                 )
-            append_audit(spark, layout.audit, audit)
+            _flush(spark, layout, audit, audit_buffer)
             raise
         elapsed = time.time() - t0
         for d in to_run:
@@ -143,7 +154,7 @@ def ingest(
                           elapsed_seconds=elapsed, input_path=layout.partition(layout.raw, d),
                           output_paths=[layout.partition(layout.curated, d)], **c)
             )
-    append_audit(spark, layout.audit, audit)
+    _flush(spark, layout, audit, audit_buffer)
     failed = [r for r in results if r.status == FAILED]
     if failed and raise_on_failure:
         raise FileNotFoundError(f"Raw folders not found for {[r.dt for r in failed]}")
@@ -205,6 +216,7 @@ def aggregate(
     dates: Iterable[str],
     force: bool = False,
     raise_on_failure: bool = True,
+    audit_buffer: list | None = None,
 ) -> list[DateResult]:
     """Build daily metrics and events-by-type rows of curated dates.
 
@@ -249,7 +261,7 @@ def aggregate(
                 audit.append(audit_row(run_id=run_id, dt=d, job="aggregate", status=FAILED,
                                        error=repr(exc), forced=force, elapsed_seconds=elapsed,
                                        input_path=layout.partition(layout.curated, d)))
-            append_audit(spark, layout.audit, audit)
+            _flush(spark, layout, audit, audit_buffer)
             raise
         elapsed = time.time() - t0
         for d in to_run:
@@ -258,7 +270,7 @@ def aggregate(
             audit.append(audit_row(run_id=run_id, dt=d, job="aggregate", status=SUCCESS, forced=force,
                                    elapsed_seconds=elapsed, input_path=layout.partition(layout.curated, d),
                                    output_paths=outputs[d], **c))
-    append_audit(spark, layout.audit, audit)
+    _flush(spark, layout, audit, audit_buffer)
     failed = [r for r in results if r.status == FAILED]
     if failed and raise_on_failure:
         raise FileNotFoundError(f"Curated dates not complete for {[r.dt for r in failed]}")
@@ -292,23 +304,26 @@ def refresh(
 
     Metrics are forced for every date whose curation ran, so they never lag
     a new curation. A date whose ingest failed is not aggregated. Raw data is
-    only read. A ``pipeline`` audit row per date records the whole run.
+    only read. A ``pipeline`` audit row per date records the whole run; the
+    run's ingest, aggregate and pipeline rows are appended together when it
+    ends, whether it succeeds or fails.
     """
     dates = _validate_dates(dates)
     run_id = uuid.uuid4().hex
     t0 = time.time()
+    buffer: list[dict[str, Any]] = []
     try:
-        ing = ingest(spark, layout, dates, force=force, raise_on_failure=False)
+        ing = ingest(spark, layout, dates, force=force, raise_on_failure=False, audit_buffer=buffer)
         ran = [r.dt for r in ing if r.status == SUCCESS]
         skipped = [r.dt for r in ing if r.status == SKIPPED]
         agg: list[DateResult] = []
         if ran:
-            agg += aggregate(spark, layout, ran, force=True, raise_on_failure=False)
+            agg += aggregate(spark, layout, ran, force=True, raise_on_failure=False, audit_buffer=buffer)
         if skipped:
-            agg += aggregate(spark, layout, skipped, force=force, raise_on_failure=False)
+            agg += aggregate(spark, layout, skipped, force=force, raise_on_failure=False, audit_buffer=buffer)
     except Exception as exc:
         elapsed = time.time() - t0
-        append_audit(spark, layout.audit, [
+        append_audit(spark, layout.audit, buffer + [
             audit_row(run_id=run_id, dt=d, job="pipeline", status=FAILED, error=repr(exc),
                       forced=force, elapsed_seconds=elapsed) for d in dates
         ])
@@ -327,7 +342,7 @@ def refresh(
         rows.append(audit_row(run_id=run_id, dt=d, job="pipeline", status=SUCCESS if ok else FAILED,
                               error=None if ok else err, forced=force or i.status == SUCCESS,
                               elapsed_seconds=elapsed, input_path=layout.partition(layout.raw, d)))
-    append_audit(spark, layout.audit, rows)
+    append_audit(spark, layout.audit, buffer + rows)
     if failed:
         raise JobFailed(f"Refresh failed for {failed}", ing + agg)
     return ing + agg
