@@ -8,6 +8,8 @@ files are handled here; table data is always read and written by Spark.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,18 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SUCCESS_MARKER}")
     fs.create(marker, True).close()
+
+
+def mark_all_complete(spark: SparkSession, folders: Iterable[str], parallelism: int = 16) -> None:
+    """Create the markers of many finished folders concurrently.
+
+    Each marker is one small file-system call (a PUT on object stores), so a
+    backfill's markers are issued from a few threads instead of one by one.
+    """
+    folders = list(folders)
+    if len(folders) <= 1:
+        for f in folders:
+            mark_complete(spark, f)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(folders))) as pool:
+        list(pool.map(lambda f: mark_complete(spark, f), folders))

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dayledger.sources.storage import mark_complete, partition_path, path_exists
+from dayledger.sources.storage import mark_all_complete, partition_path, path_exists
 
 
 def read_dated_table(
@@ -65,5 +65,5 @@ def replace_dates(
 
 
 def mark_dates_complete(spark: SparkSession, table_root: str, dates: Iterable[str]) -> None:
-    for d in sorted(set(dates)):
-        mark_complete(spark, partition_path(table_root, d))
+    """Write the completion marker of each date folder (after its data is in place)."""
+    mark_all_complete(spark, [partition_path(table_root, d) for d in sorted(set(dates))])
