@@ -360,6 +360,41 @@ def backfill(spark: SparkSession, layout: Layout, force: bool = False) -> list[D
     return refresh(spark, layout, raw_dates(spark, layout), force=force)
 
 
+# ---------------------------------------------------------------- generate
+
+
+def generate(
+    spark: SparkSession,
+    layout: Layout,
+    dt: str,
+    events: int,
+    seed: str = "42",
+) -> DateResult:
+    """Write ``events`` seeded synthetic records as the raw JSON Lines of ``dt``.
+
+    The date's raw folder is replaced; the run appends a ``generate`` audit
+    row with the number of events requested. Refreshes never call this:
+    generating raw data is always an explicit step.
+    """
+    from dayledger.sources.raw import write_raw_jsonl
+    from dayledger.sources.synthetic import synthetic_events
+
+    (dt,) = _validate_dates([dt])
+    t0 = time.time()
+    out = layout.partition(layout.raw, dt)
+    try:
+        write_raw_jsonl(synthetic_events(spark, dt, events, seed=seed), layout.raw)
+    except Exception as exc:
+        append_audit(spark, layout.audit, [audit_row(
+            run_id=uuid.uuid4().hex, dt=dt, job="generate", status=FAILED, error=repr(exc),
+            events_requested=events, elapsed_seconds=time.time() - t0, output_paths=[out])])
+        raise
+    append_audit(spark, layout.audit, [audit_row(
+        run_id=uuid.uuid4().hex, dt=dt, job="generate", status=SUCCESS, events_requested=events,
+        elapsed_seconds=time.time() - t0, output_paths=[out])])
+    return DateResult(dt, "generate", SUCCESS, counts={"events_requested": events})
+
+
 # ---------------------------------------------------------------- readers
 
 

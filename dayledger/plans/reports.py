@@ -284,7 +284,7 @@ WITH files AS (
 ), states AS (
   SELECT dt, tbl,
          bool_or(rest = '_SUCCESS') AS complete,
-         max(CASE WHEN rest = '_SUCCESS' THEN modified_at END) AS done_at,
+         timezone('UTC', max(CASE WHEN rest = '_SUCCESS' THEN modified_at END)) AS done_at,
          count(*) FILTER (WHERE rest NOT LIKE '%/%' AND rest LIKE '%.parquet') AS data_files,
          CAST(coalesce(sum(size_bytes) FILTER (WHERE rest NOT LIKE '%/%' AND rest LIKE '%.parquet'), 0)
               AS BIGINT) AS data_bytes
@@ -328,7 +328,7 @@ FROM decided
 
 _AUDIT_VERSIONS_SQL = """
 WITH versions AS (
-  SELECT path, body, min(captured_at) AS captured_at
+  SELECT path, body, timezone('UTC', min(captured_at)) AS captured_at
   FROM audit_documents GROUP BY path, body
 ), parsed AS (
   SELECT path, captured_at, body FROM versions
@@ -340,7 +340,7 @@ WITH versions AS (
          json_extract_string(body, '$.status') AS status,
          json_extract_string(body, '$.reason') AS reason,
          json_extract_string(body, '$.error') AS error,
-         CAST(json_extract_string(body, '$.written_at_utc') AS TIMESTAMPTZ) AS written_at_utc,
+         timezone('UTC', CAST(json_extract_string(body, '$.written_at_utc') AS TIMESTAMPTZ)) AS written_at_utc,
          captured_at,
          CAST(json_extract(body, '$.elapsed_seconds') AS DOUBLE) AS elapsed_seconds,
          CAST(json_extract(body, '$.raw') AS BIGINT) AS raw,

@@ -141,3 +141,15 @@ def test_aggregate_day_alone_and_forced_ingest(spark, layout):
     by_type = jobs.read_events_by_type(spark, layout, [DAYS[0]]).collect()
     daily = jobs.read_daily_metrics(spark, layout, [DAYS[0]]).collect()[0]
     assert sum(r.events for r in by_type) == daily.total_events
+
+
+def test_generated_raw_day_flows_through_refresh(spark, tmp_root):
+    layout = Layout(os.path.join(tmp_root, "generated"))
+    jobs.generate(spark, layout, "2024-01-01", 50_000)
+    jobs.refresh(spark, layout, ["2024-01-01"])
+    daily = jobs.read_daily_metrics(spark, layout).collect()[0]
+    assert daily.total_events == 49_383
+    stats = read_audit(spark, layout.audit).where("job = 'ingest'").collect()[0]
+    assert (stats.raw, stats.valid, stats.dedup) == (50_000, 50_000, 49_383)
+    gen = read_audit(spark, layout.audit).where("job = 'generate'").collect()[0]
+    assert (gen.status, gen.events_requested) == ("success", 50_000)
