@@ -2,6 +2,7 @@
 
 from dayledger.streaming.ingest import (
     curated_stream,
+    curated_table_stream,
     daily_state,
     events_by_type_state,
     raw_stream,
@@ -15,6 +16,7 @@ from dayledger.streaming.ingest import (
 
 __all__ = [
     "curated_stream",
+    "curated_table_stream",
     "daily_state",
     "events_by_type_state",
     "raw_stream",
