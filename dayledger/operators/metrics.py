@@ -112,6 +112,25 @@ def range_active_users(curated: DataFrame) -> DataFrame:
     )
 
 
+def heavy_users(curated: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Per date, users with at least ``min_share`` of its curated events.
+
+    Output: ``event_date, user_id, events, share``; at most ``1 / min_share``
+    users per date. Counts per user are reduced inside each task before the
+    shuffle, so one user holding a large share of a date costs no more than
+    any other; the per-date totals joined back hold one row per date.
+    """
+    per_user = curated.groupBy("dt", "user_id").agg(F.count(F.lit(1)).alias("events"))
+    totals = curated.groupBy("dt").agg(F.count(F.lit(1)).alias("total_events"))
+    share = F.col("events").cast("double") / F.col("total_events").cast("double")
+    return (
+        per_user.join(totals, "dt")
+        .withColumn("share", share)
+        .where(F.col("share") >= F.lit(min_share))
+        .select(F.col("dt").alias("event_date"), "user_id", "events", "share")
+    )
+
+
 def user_sketches(curated: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per date: curated rows and a mergeable HyperLogLog sketch of its users."""
     return curated.groupBy("dt").agg(
@@ -168,6 +187,7 @@ __all__ = [
     "event_type_share",
     "events_by_type",
     "events_by_type_by_dt",
+    "heavy_users",
     "metrics_preview",
     "range_active_users",
     "rank_event_types",

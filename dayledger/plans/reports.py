@@ -118,6 +118,11 @@ def range_active_users_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.range_active_users(_curated(spark, tables_dir))
 
 
+def heavy_users_report(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Per date, users holding at least ``min_share`` of its curated events."""
+    return metrics.heavy_users(_curated(spark, tables_dir), min_share)
+
+
 def approx_daily_active_users_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.approx_daily_active_users(_curated(spark, tables_dir), _landed_dates(spark, tables_dir))
 

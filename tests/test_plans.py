@@ -67,3 +67,17 @@ def test_late_files_against_python(spark, data_dir):
     assert set(got) == set(want) and want
     for k, (delay, n) in want.items():
         assert abs(got[k].delay_hours - delay) < 1e-6 and got[k].lines == n
+
+
+def test_heavy_users_against_python(spark, data_dir):
+    from collections import Counter
+
+    from dayledger.operators import metrics
+
+    curated = dedup_events(valid_events(reports.raw_records(spark, f"{data_dir}/sf0.001")))
+    rows = curated.select("dt", "user_id").collect()
+    totals = Counter(r.dt for r in rows)
+    per_user = Counter((r.dt, r.user_id) for r in rows)
+    want = {k: n for k, n in per_user.items() if n / totals[k[0]] >= 0.05}
+    got = {(r.event_date, r.user_id): r.events for r in metrics.heavy_users(curated).collect()}
+    assert got == want and want
