@@ -96,22 +96,41 @@ def conflicting_duplicates(valid: DataFrame) -> DataFrame:
     ``copies`` counts valid rows of the key, ``payloads`` distinct
     ``(user_id, event_type, event_ts)`` combinations (NaN equals NaN) and
     ``users`` distinct users. Exact repeats alone give no row.
+
+    One partially aggregated pass over all valid rows keeps, per key, the
+    smallest and largest value of each payload column; a key conflicts
+    exactly when one of them differs. Only the rows of those keys, usually a
+    small fraction, go through the exact distinct counts.
     """
-    per_payload = valid.groupBy("dt", "event_id", "user_id", "event_type", "event_ts").agg(
+    per_key = valid.groupBy("dt", "event_id").agg(
+        *[F.min(c).alias(f"_lo_{c}") for c in ("user_id", "event_type", "event_ts")],
+        *[F.max(c).alias(f"_hi_{c}") for c in ("user_id", "event_type", "event_ts")],
+    )
+    differs = None
+    for c in ("user_id", "event_type", "event_ts"):
+        d = ~F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
+        differs = d if differs is None else (differs | d)
+    keys = per_key.where(differs).select("dt", "event_id")
+    rows = valid.join(keys, ["dt", "event_id"], "left_semi")
+    per_payload = rows.groupBy("dt", "event_id", "user_id", "event_type", "event_ts").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    per_key = per_payload.groupBy("dt", "event_id").agg(
+    out = per_payload.groupBy("dt", "event_id").agg(
         F.sum("_n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("payloads"),
         F.count_distinct("user_id").alias("users"),
     )
-    return per_key.where(F.col("payloads") > 1).select("dt", "event_id", "copies", "payloads", "users")
+    return out.select("dt", "event_id", "copies", "payloads", "users")
 
 
 def cross_date_duplicates(curated: DataFrame) -> DataFrame:
-    """Event ids curated on two or more dates, with the first and last such date."""
+    """Event ids curated on two or more dates, with the first and last such date.
+
+    Curated rows are unique per ``(dt, event_id)``, so the number of dates of
+    an id is its row count: one aggregation, reduced in each task first.
+    """
     per_id = curated.groupBy("event_id").agg(
-        F.count_distinct("dt").alias("dates"),
+        F.count(F.lit(1)).alias("dates"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
     )
