@@ -8,10 +8,13 @@ from dayledger.streaming.ingest import (
     raw_stream,
     read_daily_state,
     read_events_by_type_state,
+    read_reject_counts_state,
     read_streamed_curated,
+    reject_counts_state,
     start_curated_stream,
     start_daily_state_stream,
     start_events_by_type_stream,
+    start_reject_counts_stream,
 )
 
 __all__ = [
@@ -22,8 +25,11 @@ __all__ = [
     "raw_stream",
     "read_daily_state",
     "read_events_by_type_state",
+    "read_reject_counts_state",
     "read_streamed_curated",
+    "reject_counts_state",
     "start_curated_stream",
     "start_daily_state_stream",
     "start_events_by_type_stream",
+    "start_reject_counts_stream",
 ]
