@@ -82,14 +82,14 @@ def event_type_share(by_type: DataFrame, daily: DataFrame) -> DataFrame:
 def rank_event_types(by_type: DataFrame, event_date: str) -> DataFrame:
     """One date's types ordered by volume: ``event_type, events, rank``.
 
-    The input holds at most one row per type of one date, so the ranking runs
-    over a handful of rows.
+    Ranks are computed per date, so each date's handful of type rows is
+    ranked on its own.
     """
-    w = Window.orderBy(F.col("events").desc(), F.col("event_type").asc())
+    w = Window.partitionBy("event_date").orderBy(F.col("events").desc(), F.col("event_type").asc())
     return (
         by_type.where(F.col("event_date") == F.lit(event_date))
-        .select("event_type", "events")
         .withColumn("rank", F.row_number().over(w).cast("int"))
+        .select("event_type", "events", "rank")
     )
 
 

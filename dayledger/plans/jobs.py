@@ -179,6 +179,11 @@ def _curate_dates(spark: SparkSession, layout: Layout, dates: list[str], started
             .collect()
         }
         curated = curated_events(dedup_events(parsed.where("_ok").drop("_ok")), ingested_at=started)
+        if len(dates) > 1:
+            # After the dedup shuffle every task holds keys of every date, which
+            # would write one small file per task and date. Rebalancing on dt lets
+            # adaptive execution size each date's files and split a heavy date.
+            curated = curated.hint("rebalance", "dt")
         empty = [d for d in dates if stats.get(d, (0, 0))[1] == 0]
         replace_dates(curated, layout.curated, CURATED_SCHEMA, empty_dates=empty)
     finally:

@@ -81,3 +81,21 @@ def test_heavy_users_against_python(spark, data_dir):
     want = {k: n for k, n in per_user.items() if n / totals[k[0]] >= 0.05}
     got = {(r.event_date, r.user_id): r.events for r in metrics.heavy_users(curated).collect()}
     assert got == want and want
+
+
+def test_ranking_and_preview_order(spark):
+    from dayledger.operators import metrics
+
+    by_type = spark.createDataFrame(
+        [("2025-11-28", "view", 5), ("2025-11-28", "click", 9), ("2025-11-28", "purchase", 5), ("2025-11-27", "view", 99)],
+        "event_date string, event_type string, events bigint",
+    )
+    ranked = [tuple(r) for r in metrics.rank_event_types(by_type, "2025-11-28").orderBy("rank").collect()]
+    assert [r[2] for r in ranked] == [1, 2, 3]
+    assert ranked[0] == ("click", 9, 1)
+    assert [r[1] for r in ranked] == sorted((r[1] for r in ranked), reverse=True)
+    daily = spark.createDataFrame(
+        [(f"2025-11-{d:02d}", d, d) for d in range(30, 0, -1)], "event_date string, total_events bigint, dau bigint"
+    )
+    preview = [r.event_date for r in metrics.metrics_preview(daily).collect()]
+    assert preview == [f"2025-11-{d:02d}" for d in range(1, 21)]
