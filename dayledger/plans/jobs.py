@@ -365,6 +365,33 @@ def backfill(spark: SparkSession, layout: Layout, force: bool = False) -> list[D
     return refresh(spark, layout, raw_dates(spark, layout), force=force)
 
 
+def plan_refresh(spark: SparkSession, layout: Layout, dates: Iterable[str]) -> DataFrame:
+    """What ``refresh`` would do per date, job and force, without doing it.
+
+    Rows ``dt, job, forced, action`` with action ``run``, ``skip``, ``fail``
+    or ``not_reached``, decided from the raw folders and the completion
+    markers by the same rule as the listing-based ``refresh_actions``.
+    """
+    from dayledger.operators.completeness import (
+        CURATED,
+        DAILY_METRICS,
+        EVENTS_BY_TYPE,
+        refresh_actions,
+    )
+    from dayledger.sources.storage import dated_folders
+
+    dates = _validate_dates(dates)
+    states = [
+        (d, table, True)
+        for table, root in ((CURATED, layout.curated), (DAILY_METRICS, layout.daily_metrics),
+                            (EVENTS_BY_TYPE, layout.events_by_type))
+        for d in completed_dates(spark, root)
+    ]
+    state_df = spark.createDataFrame(states, "dt string, table string, complete boolean")
+    raw = _date_frame(spark, dated_folders(spark, layout.raw))
+    return refresh_actions(_date_frame(spark, dates), raw, state_df)
+
+
 # ---------------------------------------------------------------- generate
 
 

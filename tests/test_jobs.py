@@ -153,3 +153,24 @@ def test_generated_raw_day_flows_through_refresh(spark, tmp_root):
     assert (stats.raw, stats.valid, stats.dedup) == (50_000, 50_000, 49_383)
     gen = read_audit(spark, layout.audit).where("job = 'generate'").collect()[0]
     assert (gen.status, gen.events_requested) == ("success", 50_000)
+
+
+def test_refresh_does_what_its_plan_says(spark, layout):
+    jobs.refresh(spark, layout, [DAYS[0]])
+    jobs.ingest(spark, layout, [DAYS[1]])
+    wanted = DAYS + ["2025-11-20"]
+    plan = {(r.dt, r.job): r.action for r in jobs.plan_refresh(spark, layout, wanted).where("NOT forced").collect()}
+    assert plan[(DAYS[0], "ingest")] == "skip" and plan[(DAYS[0], "aggregate")] == "skip"
+    assert plan[(DAYS[1], "ingest")] == "skip" and plan[(DAYS[1], "aggregate")] == "run"
+    assert plan[(DAYS[2], "ingest")] == "run" and plan[("2025-11-20", "aggregate")] == "not_reached"
+    before = read_audit(spark, layout.audit).count()
+    with pytest.raises(jobs.JobFailed):
+        jobs.refresh(spark, layout, wanted)
+    rows = read_audit(spark, layout.audit).orderBy("written_at_utc").collect()[before:]
+    done = {(r.dt, r.job): r.status for r in rows if r.job in ("ingest", "aggregate")}
+    status = {"run": "success", "skip": "skipped", "fail": "failed"}
+    for (d, job), action in plan.items():
+        if action == "not_reached":
+            assert (d, job) not in done
+        else:
+            assert done[(d, job)] == status[action]
