@@ -229,7 +229,7 @@ def refresh_plan_report(
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # DuckDB SQL over the input tables registered as views under their names,
 # stating what some reports return. Tests compare the reports with them.
 

@@ -84,8 +84,8 @@ def test_curated_rows_match(dirty):
     sf, con, raw = dirty
     curated = dedup_events(valid_events(raw))
     mine = _norm(curated.select(*RAW_COLUMNS).collect())
-    oracle = _norm(con.execute("SELECT * FROM curated").fetchall())
-    assert mine == oracle
+    expected = _norm(con.execute("SELECT * FROM curated").fetchall())
+    assert mine == expected
     n_raw, n_valid, n_curated = EXPECTED[sf][:3]
     assert (raw.count(), valid_events(raw).count(), len(mine)) == (n_raw, n_valid, n_curated)
 

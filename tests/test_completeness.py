@@ -1,4 +1,4 @@
-"""Folder completeness and refresh decisions against their reference SQL."""
+"""Folder completeness and refresh decisions against the SQL stating their results."""
 
 from __future__ import annotations
 
@@ -28,15 +28,15 @@ def test_partition_completeness_matches_sql(spark, data_dir):
         mine = reports.partition_completeness_report(spark, f"{data_dir}/{sf}").collect()
         con = _duck(data_dir, sf)
         con.execute("SET TimeZone = 'UTC'")
-        oracle = con.execute(reports.PARTITION_COMPLETENESS_SQL).fetchall()
-        assert _norm(mine) == _norm(oracle)
+        expected = con.execute(reports.PARTITION_COMPLETENESS_SQL).fetchall()
+        assert _norm(mine) == _norm(expected)
         assert any(r.complete for r in mine) and any(not r.complete for r in mine)
 
 
 def test_refresh_plan_matches_sql(spark, data_dir):
     mine = reports.refresh_plan_report(spark, f"{data_dir}/sf0.001", "2025-10-20", "2025-11-30").collect()
-    oracle = _duck(data_dir, "sf0.001").execute(reports.REFRESH_PLAN_SQL).fetchall()
-    assert _norm(mine) == _norm(oracle)
+    expected = _duck(data_dir, "sf0.001").execute(reports.REFRESH_PLAN_SQL).fetchall()
+    assert _norm(mine) == _norm(expected)
     assert len(mine) == 42 * 2 * 2
     actions = {(r.dt, r.job, r.forced): r.action for r in mine}
     assert actions[("2025-10-20", "ingest", False)] == completeness.FAIL

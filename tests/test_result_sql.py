@@ -1,4 +1,4 @@
-"""Reports against the DuckDB reference SQL kept beside them."""
+"""Reports against the DuckDB SQL kept beside them that states their results."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def _norm(rows):
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_report_matches_reference_sql(spark, data_dir, sf, name):
+def test_report_matches_result_sql(spark, data_dir, sf, name):
     sql, report = PAIRS[name]
     folder = f"{data_dir}/{sf}"
     con = duckdb.connect()
