@@ -72,9 +72,8 @@ def _job_of_path(path: F.Column) -> F.Column:
 def parse_captures(captures: DataFrame) -> DataFrame:
     """Parse each distinct ``(path, body)`` once, keeping its earliest capture.
 
-    Output: path, body, captured_at (earliest), doc_ids (all captures of the
-    version), ``doc`` (the parsed document) and ``parsed`` (body is one
-    valid JSON object).
+    Output: path, body, captured_at (earliest), first_doc_id, ``doc`` (the
+    parsed document) and ``parsed`` (body is one valid JSON object).
     """
     versions = captures.groupBy("path", "body").agg(
         F.min("captured_at").alias("captured_at"),
@@ -123,12 +122,22 @@ def audit_versions(captures: DataFrame) -> DataFrame:
 
 
 def merge_versions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Versions of ``incoming`` that ``existing`` does not hold yet.
+    """Rows of ``incoming`` that add a version or an earlier capture of one.
 
-    Versions are keyed by ``(path, written_at_utc)``; appending the result to
-    the table makes a repeated merge of the same captures a no-op.
+    Versions are keyed by ``(path, written_at_utc)``. A row is new when the
+    key is unknown or its ``captured_at`` is earlier than every stored row of
+    the key, so batches may arrive in any order, and appending the result
+    makes a repeated merge of the same captures a no-op.
     """
-    return incoming.join(existing.select("path", "written_at_utc"), ["path", "written_at_utc"], "left_anti")
+    first = existing.groupBy("path", "written_at_utc").agg(F.min("captured_at").alias("_first"))
+    joined = incoming.join(first, ["path", "written_at_utc"], "left")
+    return joined.where(F.col("_first").isNull() | (F.col("captured_at") < F.col("_first"))).drop("_first")
+
+
+def earliest_versions(stored: DataFrame) -> DataFrame:
+    """One row per ``(path, written_at_utc)``: the one with the earliest capture."""
+    w = Window.partitionBy("path", "written_at_utc").orderBy(F.col("captured_at").asc())
+    return stored.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def latest_state(versions: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Import captured audit documents into an append-only flat audit table.
 
-Importing is a merge: versions already in the table (same path and written
-time) are not appended again, so importing the same captures twice changes
-nothing, and captures can be imported in batches as they are taken.
-Captures that are not valid JSON go to a reject table of ``doc_id, path``.
-
-Batches are expected in capture order: a version keeps the capture time of
-the batch that first imported it.
+Importing is a merge: a version already in the table (same path and
+written time) is appended again only when a batch holds an earlier capture
+of it, and readers see each version once with its earliest capture. So
+importing the same captures twice changes nothing, and batches may be
+imported in any order. Captures that are not valid JSON go to a reject
+table of ``doc_id, path``.
 """
 
 from __future__ import annotations
@@ -14,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dayledger.operators.audit_history import audit_versions, merge_versions, rejected_captures
+from dayledger.operators.audit_history import (
+    audit_versions,
+    earliest_versions,
+    merge_versions,
+    rejected_captures,
+)
 from dayledger.schemas import AUDIT_HISTORY_COLUMNS
 from dayledger.sources.storage import path_exists
 
@@ -50,7 +54,9 @@ def _read_or_empty(spark: SparkSession, root: str, schema: T.StructType) -> Data
 
 
 def read_audit_history(spark: SparkSession, history_root: str) -> DataFrame:
-    return _read_or_empty(spark, history_root, AUDIT_HISTORY_SCHEMA).select(*AUDIT_HISTORY_COLUMNS)
+    """The flat audit history: each version once, with its earliest capture."""
+    stored = _read_or_empty(spark, history_root, AUDIT_HISTORY_SCHEMA)
+    return earliest_versions(stored).select(*AUDIT_HISTORY_COLUMNS)
 
 
 def read_audit_rejects(spark: SparkSession, rejects_root: str) -> DataFrame:
@@ -61,7 +67,7 @@ def import_audit_captures(
     spark: SparkSession, captures: DataFrame, history_root: str, rejects_root: str
 ) -> None:
     """Append the new versions and new rejects found in ``captures``."""
-    existing = read_audit_history(spark, history_root)
+    existing = _read_or_empty(spark, history_root, AUDIT_HISTORY_SCHEMA)
     new_versions = merge_versions(existing, audit_versions(captures))
     new_versions.select(*AUDIT_HISTORY_COLUMNS).write.mode("append").parquet(history_root)
     old_rejects = read_audit_rejects(spark, rejects_root)

@@ -111,3 +111,17 @@ def test_incremental_import_equals_single_import(spark, captures, tmp_root):
     whole = audit_history.audit_versions(captures)
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
     assert read_audit_rejects(spark, rejects).count() == audit_history.rejected_captures(captures).count()
+
+
+def test_import_in_any_batch_order(spark, captures, tmp_root):
+    from pyspark.sql import functions as F
+
+    history, rejects = f"{tmp_root}/history", f"{tmp_root}/rejects"
+    cutoff = F.to_timestamp(F.lit("2025-11-15T00:00:00Z"))
+    import_audit_captures(spark, captures.where(F.col("captured_at") >= cutoff), history, rejects)
+    import_audit_captures(spark, captures.where(F.col("captured_at") < cutoff), history, rejects)
+    import_audit_captures(spark, captures, history, rejects)
+    merged = read_audit_history(spark, history)
+    whole = audit_history.audit_versions(captures)
+    assert merged.count() == whole.count()
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
