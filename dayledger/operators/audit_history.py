@@ -12,7 +12,7 @@ it: all work is ordinary grouping on ``(path, body)`` or ``(dt, job)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,19 +134,30 @@ def merge_versions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return joined.where(F.col("_first").isNull() | (F.col("captured_at") < F.col("_first"))).drop("_first")
 
 
+def pick_per_key(df: DataFrame, key: list[str], order: list[str], latest: bool) -> DataFrame:
+    """One row per ``key``: the one with the largest (or smallest) ``order`` values.
+
+    Expressed as the max (or min) of a struct that leads with ``order``, so
+    each task reduces its rows of a key before the shuffle and a key with
+    very many rows costs no more than any other.
+    """
+    rest = [c for c in df.columns if c not in key and c not in order]
+    best = (F.max if latest else F.min)(F.struct(*order, *rest)).alias("_best")
+    return df.groupBy(*key).agg(best).select(
+        *[F.col(c) if c in key else F.col("_best").getField(c).alias(c) for c in df.columns]
+    )
+
+
 def earliest_versions(stored: DataFrame) -> DataFrame:
     """One row per ``(path, written_at_utc)``: the one with the earliest capture."""
-    w = Window.partitionBy("path", "written_at_utc").orderBy(F.col("captured_at").asc())
-    return stored.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return pick_per_key(stored, ["path", "written_at_utc"], ["captured_at"], latest=False)
 
 
 def latest_state(versions: DataFrame) -> DataFrame:
     """The latest version per ``(dt, job)`` by ``written_at_utc``."""
-    w = Window.partitionBy("dt", "job").orderBy(F.col("written_at_utc").desc(), F.col("path").desc())
-    return (
-        versions.withColumn("_n", F.row_number().over(w))
-        .where(F.col("_n") == 1)
-        .select("dt", "job", "status", "written_at_utc", "raw", "valid", "dedup", "dup_rate", "total_events", "dau")
+    latest = pick_per_key(versions, ["dt", "job"], ["written_at_utc", "path"], latest=True)
+    return latest.select(
+        "dt", "job", "status", "written_at_utc", "raw", "valid", "dedup", "dup_rate", "total_events", "dau"
     )
 
 
@@ -180,13 +191,9 @@ def job_duration_stats(versions: DataFrame) -> DataFrame:
 
 def failed_dates(versions: DataFrame) -> DataFrame:
     """``(dt, job)`` of ingest and aggregate whose latest version failed."""
-    w = Window.partitionBy("dt", "job").orderBy(F.col("written_at_utc").desc(), F.col("path").desc())
-    return (
-        versions.where(F.col("job").isin("ingest", "aggregate"))
-        .withColumn("_n", F.row_number().over(w))
-        .where((F.col("_n") == 1) & (F.col("status") == "failed"))
-        .select("dt", "job", "written_at_utc", "error")
-    )
+    jobs = versions.where(F.col("job").isin("ingest", "aggregate"))
+    latest = pick_per_key(jobs, ["dt", "job"], ["written_at_utc", "path"], latest=True)
+    return latest.where(F.col("status") == "failed").select("dt", "job", "written_at_utc", "error")
 
 
 def nested_results(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.plans.audit_log import read_audit
@@ -31,9 +31,12 @@ def reconcile(ingest_counts: DataFrame, daily: DataFrame, by_type: DataFrame) ->
 
 def latest_ingest_counts(audit: DataFrame) -> DataFrame:
     """The counts of the latest successful ingest per date."""
-    w = Window.partitionBy("dt").orderBy(F.col("written_at_utc").desc(), F.col("run_id").desc())
+    from dayledger.operators.audit_history import pick_per_key
+
     ok = audit.where((F.col("job") == "ingest") & (F.col("status") == "success"))
-    return ok.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select("dt", "raw", "valid", "dedup")
+    latest = pick_per_key(ok.select("dt", "written_at_utc", "run_id", "raw", "valid", "dedup"),
+                          ["dt"], ["written_at_utc", "run_id"], latest=True)
+    return latest.select("dt", "raw", "valid", "dedup")
 
 
 def reconcile_layout(spark: SparkSession, layout: Layout) -> DataFrame:
