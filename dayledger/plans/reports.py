@@ -42,6 +42,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def landing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw landing log: one row per line of a received raw file."""
     return _table(spark, tables_dir, "raw_event_lines").select("dt", "file_name", "landed_at", "line")
 
 
@@ -62,22 +63,27 @@ def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def required_fields_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records whose event id, user id and timestamp are present (NaN counts as present)."""
     return required_fields_filter(raw_records(spark, tables_dir))
 
 
 def partition_date_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records whose event_date equals their date folder as exact strings."""
     return partition_date_filter(raw_records(spark, tables_dir))
 
 
 def allowed_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records whose type is exactly click, view or purchase."""
     return event_type_allowlist(raw_records(spark, tables_dir))
 
 
 def valid_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records passing every validation rule, repeats kept."""
     return valid_events(raw_records(spark, tables_dir))
 
 
 def dedup_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One valid record per event id within each date."""
     return _curated(spark, tables_dir).select(*RAW_COLUMNS)
 
 
@@ -95,10 +101,12 @@ def daily_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_by_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and type present, curated events."""
     return metrics.events_by_type(_curated(spark, tables_dir))
 
 
 def event_type_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and type, the share of the date's curated events."""
     curated = _curated(spark, tables_dir)
     return metrics.event_type_share(metrics.events_by_type(curated), metrics.daily_metrics(curated))
 
@@ -111,10 +119,12 @@ def top_event_types_report(spark: SparkSession, tables_dir: str, event_date: str
 
 
 def metrics_preview_report(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The daily metrics of the earliest ``n`` dates."""
     return metrics.metrics_preview(daily_metrics_report(spark, tables_dir), n)
 
 
 def range_active_users_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated events, distinct users and active dates over the whole range."""
     return metrics.range_active_users(_curated(spark, tables_dir))
 
 
@@ -124,10 +134,12 @@ def heavy_users_report(spark: SparkSession, tables_dir: str, min_share: float =
 
 
 def approx_daily_active_users_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed date, exact curated events and an estimate of active users."""
     return metrics.approx_daily_active_users(_curated(spark, tables_dir), _landed_dates(spark, tables_dir))
 
 
 def approx_range_active_users_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated events and an estimate of distinct users over the whole range."""
     return metrics.approx_range_active_users(_curated(spark, tables_dir))
 
 
@@ -135,26 +147,32 @@ def approx_range_active_users_report(spark: SparkSession, tables_dir: str) -> Da
 
 
 def ingest_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed date, raw, valid and deduplicated counts with the duplicate rate."""
     return quality.ingest_stats(raw_records(spark, tables_dir), _landed_dates(spark, tables_dir))
 
 
 def reject_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed date, rejected records by the first rule they fail."""
     return quality.reject_counts_by_rule(raw_records(spark, tables_dir), _landed_dates(spark, tables_dir))
 
 
 def late_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Otherwise-valid records dropped because they carry another date."""
     return quality.late_events(raw_records(spark, tables_dir))
 
 
 def conflicting_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids whose valid copies disagree in user, type or time, per date."""
     return quality.conflicting_duplicates(valid_events(raw_records(spark, tables_dir)))
 
 
 def cross_date_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids curated on more than one date."""
     return quality.cross_date_duplicates(_curated(spark, tables_dir))
 
 
 def malformed_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw file, lines, blank lines, parsed records and all-null records."""
     return quality.malformed_lines_by_file(landing_log(spark, tables_dir))
 
 
@@ -173,6 +191,7 @@ def events_table_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def events_table_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and type, curated events of a typed events table read as raw records."""
     raw = events_as_raw(_table(spark, tables_dir, "events"))
     return metrics.events_by_type(dedup_events(valid_events(raw)))
 
@@ -181,34 +200,42 @@ def events_table_events_by_type(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def audit_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured copies of audit documents."""
     return _table(spark, tables_dir, "audit_documents").select("doc_id", "path", "captured_at", "body")
 
 
 def audit_versions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat audit history: one row per distinct valid document version."""
     return audit_history.audit_versions(audit_captures(spark, tables_dir))
 
 
 def audit_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures whose body is not a valid JSON object (quarantined)."""
     return audit_history.rejected_captures(audit_captures(spark, tables_dir))
 
 
 def audit_latest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest recorded state of each date and job."""
     return audit_history.latest_state(audit_versions_report(spark, tables_dir))
 
 
 def audit_run_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and job, runs by outcome and first and last run times."""
     return audit_history.run_history(audit_versions_report(spark, tables_dir))
 
 
 def job_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job, elapsed-time summary of successful runs and events written."""
     return audit_history.job_duration_stats(audit_versions_report(spark, tables_dir))
 
 
 def failed_dates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates whose latest ingest or aggregate run failed, to be rerun."""
     return audit_history.failed_dates(audit_versions_report(spark, tables_dir))
 
 
 def audit_nested_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested ingest and aggregate results of successful pipeline runs, flattened."""
     return audit_history.nested_results(audit_history.parse_captures(audit_captures(spark, tables_dir)))
 
 
@@ -216,6 +243,7 @@ def audit_nested_results_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def partition_completeness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date folder of the output tables, completeness and data size."""
     return completeness.folder_states(_table(spark, tables_dir, "layer_files"))
 
 
