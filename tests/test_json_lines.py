@@ -141,3 +141,16 @@ def test_malformed_lines_by_file_counts(spark):
     assert out.blank_lines == 3
     assert out.records == 18 + 12
     assert out.null_records == 2 + 3
+
+
+def test_landing_log_read_from_files_keeps_provenance(spark, tmp_root):
+    root = os.path.join(tmp_root, "raw")
+    lines = DIRTY_LINES + SHAPE_LINES
+    _write_files(spark, lines, root)
+    log = read_raw_lines(spark, root).collect()
+    assert len(log) == len(lines)
+    assert {r.dt for r in log} == {DT}
+    on_disk = {f for f in os.listdir(os.path.join(root, f"dt={DT}")) if not f.startswith((".", "_"))}
+    assert {r.file_name for r in log} <= on_disk
+    assert all(r.landed_at is not None for r in log)
+    assert sorted(r.line for r in log) == sorted(lines)
