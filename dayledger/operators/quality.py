@@ -22,7 +22,7 @@ from dayledger.operators.validation import (
     reject_reason,
     type_is_allowed,
 )
-from dayledger.schemas import INGEST_STATS_COLUMNS, RAW_FIELDS, RAW_RECORD
+from dayledger.schemas import INGEST_STATS_COLUMNS, RAW_RECORD
 
 
 def _report_dates(per_date: DataFrame, dates: DataFrame | None, count_cols: list[str]) -> DataFrame:
@@ -189,7 +189,6 @@ def late_files(lines: DataFrame, min_delay_hours: float = 24.0) -> DataFrame:
 
 
 __all__ = [
-    "RAW_FIELDS",
     "conflicting_duplicates",
     "cross_date_duplicates",
     "ingest_stats",
