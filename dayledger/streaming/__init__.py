@@ -4,6 +4,7 @@ from dayledger.streaming.ingest import (
     curated_stream,
     curated_table_stream,
     daily_state,
+    distinct_users,
     events_by_type_state,
     raw_stream,
     read_daily_state,
@@ -21,6 +22,7 @@ __all__ = [
     "curated_stream",
     "curated_table_stream",
     "daily_state",
+    "distinct_users",
     "events_by_type_state",
     "raw_stream",
     "read_daily_state",
