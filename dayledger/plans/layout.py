@@ -47,9 +47,5 @@ class Layout:
     def audit(self) -> str:
         return self._sub("audit")
 
-    @property
-    def audit_rejects(self) -> str:
-        return self._sub("audit_rejects")
-
     def partition(self, table_root: str, dt: str) -> str:
         return f"{table_root.rstrip('/')}/dt={dt}"
