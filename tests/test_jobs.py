@@ -174,3 +174,26 @@ def test_refresh_does_what_its_plan_says(spark, layout):
             assert (d, job) not in done
         else:
             assert done[(d, job)] == status[action]
+
+
+def test_listing_of_own_layout_gives_the_same_plan(spark, layout):
+    import datetime as dt_
+
+    from dayledger.operators import completeness
+
+    jobs.refresh(spark, layout, [DAYS[0]])
+    jobs.ingest(spark, layout, [DAYS[1]])
+    files = []
+    for folder in (layout.curated, layout.daily_metrics, layout.events_by_type):
+        for base, _, names in os.walk(folder):
+            for n in names:
+                p = os.path.join(base, n)
+                files.append((p, os.path.getsize(p), dt_.datetime.fromtimestamp(os.path.getmtime(p))))
+    listing = spark.createDataFrame(files, "path string, size_bytes bigint, modified_at timestamp")
+    states = completeness.folder_states(listing)
+    done = {(r.dt, r.table) for r in states.where("complete").collect()}
+    assert {(DAYS[0], "curated"), (DAYS[0], "daily_metrics"), (DAYS[0], "events_by_type"), (DAYS[1], "curated")} <= done
+    dates = spark.createDataFrame([(d,) for d in DAYS], "dt string")
+    raw = spark.createDataFrame([(d,) for d in DAYS], "dt string")
+    from_listing = sorted(tuple(r) for r in completeness.refresh_actions(dates, raw, states).collect())
+    assert from_listing == sorted(tuple(r) for r in jobs.plan_refresh(spark, layout, DAYS).collect())
