@@ -60,9 +60,21 @@ def replace_dates(
     )
     spark = df.sparkSession
     data_schema = T.StructType([f for f in schema.fields if f.name != "dt"])
-    for d in sorted(set(empty_dates)):
+    empty = sorted(set(empty_dates))
+
+    def clear(d: str) -> None:
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_path(table_root, d))
 
+    # Each empty date is its own small job; independent jobs run concurrently.
+    if len(empty) <= 1:
+        for d in empty:
+            clear(d)
+    else:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=min(8, len(empty))) as pool:
+            list(pool.map(clear, empty))
+
 
 def mark_dates_complete(spark: SparkSession, table_root: str, dates: Iterable[str]) -> None:
     """Write the completion marker of each date folder (after its data is in place)."""

@@ -197,3 +197,16 @@ def test_listing_of_own_layout_gives_the_same_plan(spark, layout):
     raw = spark.createDataFrame([(d,) for d in DAYS], "dt string")
     from_listing = sorted(tuple(r) for r in completeness.refresh_actions(dates, raw, states).collect())
     assert from_listing == sorted(tuple(r) for r in jobs.plan_refresh(spark, layout, DAYS).collect())
+
+
+def test_several_dates_becoming_empty_at_once(spark, layout):
+    jobs.backfill(spark, layout)
+    # Made-up replacement raw data for two dates: nothing in it is valid.
+    for day in DAYS[1:]:
+        spark.createDataFrame([("not json",)], "line string").write.mode("overwrite").text(partition_path(layout.raw, day))
+    jobs.refresh(spark, layout, DAYS, force=True)
+    daily = {r.event_date: tuple(r) for r in jobs.read_daily_metrics(spark, layout).collect()}
+    assert daily[DAYS[1]] == (DAYS[1], 0, 0) and daily[DAYS[2]] == (DAYS[2], 0, 0)
+    assert daily[DAYS[0]][1] > 0
+    assert jobs.read_curated(spark, layout, DAYS[1:]).count() == 0
+    assert jobs.read_events_by_type(spark, layout, DAYS[1:]).count() == 0
