@@ -45,6 +45,7 @@ def test_refresh_plan_matches_sql(spark, data_dir):
 
 
 def test_flat_layout_is_recognised(spark):
+    # A made-up file listing: a complete metric folder and a failed write.
     rows = [
         ("/data/metrics/daily_metrics/dt=2025-01-01/_SUCCESS", 0, None),
         ("/data/metrics/daily_metrics/dt=2025-01-01/part-0.parquet", 10, None),

@@ -86,6 +86,7 @@ def test_heavy_users_against_python(spark, data_dir):
 def test_ranking_and_preview_order(spark):
     from dayledger.operators import metrics
 
+    # Made-up metric rows with a tie in volume.
     by_type = spark.createDataFrame(
         [("2025-11-28", "view", 5), ("2025-11-28", "click", 9), ("2025-11-28", "purchase", 5), ("2025-11-27", "view", 99)],
         "event_date string, event_type string, events bigint",
