@@ -100,3 +100,17 @@ def test_ranking_and_preview_order(spark):
     )
     preview = [r.event_date for r in metrics.metrics_preview(daily).collect()]
     assert preview == [f"2025-11-{d:02d}" for d in range(1, 21)]
+
+
+def test_library_defines_no_python_udfs():
+    import pathlib
+
+    import dayledger
+
+    root = pathlib.Path(dayledger.__file__).parent
+    sources = {p: p.read_text() for p in root.rglob("*.py")}
+    assert sources
+    for path, text in sources.items():
+        assert not re.search(r"\b(pandas_udf|udf|udtf)\s*\(", text), path
+        assert "applyInPandas" not in text and "mapInPandas" not in text, path
+        assert ".rdd" not in text, path
