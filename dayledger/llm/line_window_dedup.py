@@ -23,21 +23,22 @@ WINDOW_LINES = 3
 
 
 def _windows(lines: Column) -> Column:
-    """Hash of each window of lines, null where all of them are blank."""
+    """Hash of each window over an array of line hashes, null where all lines are blank."""
+
     def window(line: Column, at: Column) -> Column:
         rest = [F.get(lines, at + k) for k in range(1, WINDOW_LINES)]
-        filled = F.trim(F.concat(line, *rest)) != ""
-        return F.when(filled, F.xxhash64(line, *rest))
+        return F.when(F.coalesce(line, *rest).isNotNull(), F.xxhash64(line, *rest))
 
     return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (WINDOW_LINES - 1), F.lit(0))), window)
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Later occurrences of windows: ``id, text_key, places`` with ascending line numbers from 0."""
-    lines = F.split(text_col, "\n", -1)
+    hashes = F.transform(F.split(text_col, "\n", -1), lambda line: F.when(F.trim(line) != "", F.xxhash64(line)))
     windows = (
         docs.where(F.instr(text_col, "\n") > 0)
-        .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(_windows(lines)).alias("place", "window"))
+        .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), hashes.alias("lines"))
+        .select("id", "text_key", F.posexplode(_windows(F.col("lines"))).alias("place", "window"))
         .where("window IS NOT NULL")
     )
     spot = F.struct("id", "text_key", "place")
@@ -78,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     parts = parts.withColumn("kept", F.when(places.isNotNull(), kept))
     return parts.select(
-        *unpack(packed, text_col, F.coalesce(F.array_join("kept", "\n"), F.col("text"))),
+        *unpack(packed, docs.columns, text_col, F.coalesce(F.array_join("kept", "\n"), F.col("text"))),
         F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
         F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_removed_lines"),
     )

@@ -199,6 +199,6 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
         "",
     )
     return found.select(
-        *unpack(packed, text_col, F.when(F.size("mentions") > 0, text).otherwise(F.col("text"))),
+        *unpack(packed, docs.columns, text_col, F.when(F.size("mentions") > 0, text).otherwise(F.col("text"))),
         F.coalesce(F.size(F.filter("surrogates", lambda s: s.isNotNull())), F.lit(0)).alias("n_entities"),
     )
