@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dayledger.llm import line_crf, ngram_classifier
 from dayledger.llm.line_window_dedup import remove_repeated_passages
 from dayledger.llm.surrogates import replace_entities
 
@@ -23,3 +24,18 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entities_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with personal data and secrets replaced by surrogates."""
     return replace_entities(table(spark, tables_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def lines_judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    field = line_crf.train(docs, table(spark, tables_dir, "labels"))
+    return line_crf.judge(docs, field, keep_text=False)
+
+
+def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = ngram_classifier.train(docs, table(spark, tables_dir, "labels"))
+    scored = ngram_classifier.score(docs, model, keep_text=False)
+    return scored.select("doc_id", "held_out", "score", "predicted")
