@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayledger.llm import line_crf, ngram_classifier
 from dayledger.llm.line_window_dedup import remove_repeated_passages
+from dayledger.llm.source_mixing import mix_sources
 from dayledger.llm.surrogates import replace_entities
 
 #: Key of the surrogates; a deployment passes its own to ``replace_entities``.
@@ -39,3 +41,10 @@ def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ngram_classifier.train(docs, table(spark, tables_dir, "labels"))
     scored = ngram_classifier.score(docs, model, keep_text=False)
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def sources_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document enters the training mix, in order of its first position."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(docs, keep_text=False).withColumn("first_position", F.get("positions", F.lit(0)))
+    return mixed.drop("positions", "source").orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
