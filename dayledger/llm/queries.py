@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.llm import line_crf, ngram_classifier
 from dayledger.llm.line_window_dedup import remove_repeated_passages
+from dayledger.llm.scratch import new_folder
+from dayledger.llm.sentencepiece_viterbi import PieceModel, encode_texts
 from dayledger.llm.source_mixing import mix_sources
 from dayledger.llm.surrogates import replace_entities
+from dayledger.llm.training_shards import write_shards
 
 #: Key of the surrogates; a deployment passes its own to ``replace_entities``.
 SURROGATE_KEY = "corpus-surrogates"
@@ -48,3 +53,19 @@ def sources_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mixed = mix_sources(docs, keep_text=False).withColumn("first_position", F.get("positions", F.lit(0)))
     return mixed.drop("positions", "source").orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
+
+
+def piece_model() -> PieceModel:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def texts_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text."""
+    return encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model(), keep_text=False)
+
+
+def training_shards_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index of the shards that hold all documents as token sequences in training order."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return write_shards(docs, piece_model(), end_id=2, folder=new_folder(spark, "shards"), key=2025)
