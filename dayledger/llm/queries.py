@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dayledger.llm import line_crf, ngram_classifier
 from dayledger.llm.line_window_dedup import remove_repeated_passages
+from dayledger.llm.minhash_dedup import near_duplicates
 from dayledger.llm.scratch import new_folder
 from dayledger.llm.sentencepiece_viterbi import PieceModel, encode_texts
 from dayledger.llm.source_mixing import mix_sources
@@ -69,3 +70,9 @@ def training_shards_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index of the shards that hold all documents as token sequences in training order."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return write_shards(docs, piece_model(), end_id=2, folder=new_folder(spark, "shards"), key=2025)
+
+
+def near_copies_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies of every document, by pairs of words."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates(docs, size=2).drop("text_key", "group")
