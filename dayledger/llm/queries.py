@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.llm import line_crf, ngram_classifier
+from dayledger.llm.embedding_dedup import near_vectors
 from dayledger.llm.line_window_dedup import remove_repeated_passages
 from dayledger.llm.minhash_dedup import near_duplicates
 from dayledger.llm.scratch import new_folder
@@ -76,3 +77,8 @@ def near_copies_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near copies of every document, by pairs of words."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs, size=2).drop("text_key", "group")
+
+
+def near_vectors_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return near_vectors(table(spark, tables_dir, "embeddings"))

@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dayledger.llm.map_texts import map_texts
 from dayledger.llm.text_arrays import mix, place_codes
@@ -316,7 +317,7 @@ def decode_ids(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids", t
             texts = [raw[a:b].decode("utf-8", "replace") if x.is_valid else None for a, b, x in zip(at[:-1], at[1:], lists, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept.columns, text_col])
 
-    return kept.mapInArrow(run, kept.schema.add(text_col, "string"))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField(text_col, StringType())]))
 
 
 def _beginnings(words: dict[str, int]) -> list[tuple[np.ndarray, np.ndarray]]:
