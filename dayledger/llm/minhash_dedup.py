@@ -174,3 +174,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col:
         "text_key",
         "group",
     )
+
+
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col: str = "text") -> DataFrame:
+    """One document of each group: that with the lowest id, and of equal ids that with the lowest text hash."""
+    rows = written(near_duplicates(docs, size, percent, text_col).where("kept"), "near-duplicates")
+    same = F.coalesce("group", "text_key")
+    one = rows.groupBy(F.col("doc_id").alias("_id"), same.alias("_group")).agg(F.min("text_key").alias("_text_key"), F.count("*").alias("_rows"))
+    if not one.where("_rows > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", text_col])
+    found = docs["doc_id"].eqNullSafe(one["_id"]) & (F.xxhash64(docs[text_col]) == one["_text_key"])
+    return docs.join(one, found).select(*[docs[f"`{c}`"] for c in docs.columns])

@@ -11,6 +11,7 @@ from dayledger.llm import line_crf, ngram_classifier
 from dayledger.llm.embedding_dedup import near_vectors
 from dayledger.llm.line_window_dedup import remove_repeated_passages
 from dayledger.llm.minhash_dedup import near_duplicates
+from dayledger.llm.repeat_removal import remove_repeats
 from dayledger.llm.scratch import new_folder
 from dayledger.llm.sentencepiece_viterbi import PieceModel, encode_texts
 from dayledger.llm.source_mixing import mix_sources
@@ -82,3 +83,8 @@ def near_copies_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and group of every embedding."""
     return near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without strings of 200 bytes that occur elsewhere."""
+    return remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), keep_bytes=False).drop("kept_bytes")
