@@ -24,17 +24,18 @@ def map_texts(docs: DataFrame, text_col: str, added: str, work: TextWork, keep_t
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     own = [c for c in docs.columns if c.lower() not in names and (keep_text or c != text_col)]
-    given = docs.select(F.col(f"`{text_col}`").alias("text"), *[F.col(f"`{c}`") for c in own])
-    schema = StructType([*given.schema.fields[1:], *new.fields])
+    taken = own if keep_text else [*own, text_col]
+    given, place = docs.select([F.col(f"`{c}`") for c in taken]), taken.index(text_col)
+    schema = StructType([*given.schema.fields[: len(own)], *new.fields])
     arrow = pa.schema([(f.name, _arrow_type(f.dataType.simpleString())) for f in new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(0))
+            data, offsets = utf8(batch.column(place))
             for low, high in chunks(offsets):
                 part = offsets[low : high + 1]
                 made = work(data[part[0] : part[-1]], part - part[0])
-                columns = [c.slice(low, high - low) for c in batch.columns[1:]]
+                columns = [c.slice(low, high - low) for c in batch.columns[: len(own)]]
                 columns += [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, arrow.types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
