@@ -11,9 +11,10 @@ Sets that agree on 80 percent meet in one of 100 tables with a probability of
 99.8 percent, for 60 minhashes instead of 600.
 
 Candidates are then confirmed on their full texts. First, all nodes of a table
-entry are compared with its lowest node. Where the links found so far leave an
-entry in several components, the nodes outside the lowest node's component are
-compared with all that they aren't connected to. So a large group of copies
+entry are compared with a few of them, drawn by hash. Where the links found so
+far leave an entry in several components, the nodes outside the first head's
+component are compared with all that they aren't connected to, unless the
+counts of their shingles by class already rule a link out. So a large group of copies
 costs a few comparisons per document rather than all pairs, and every
 candidate pair is either confirmed, refuted or already connected.
 
@@ -39,6 +40,10 @@ from dayledger.llm.text_arrays import chunks, mix, shingles, span_hashes, utf8,
 
 #: Keys in either collection, and minhashes in each key.
 KEYS, MINHASHES = 10, 3
+#: Nodes of a table entry that all its nodes are compared with at first.
+HEADS = 4
+#: Classes of shingles, counted to bound the intersection of two sets from above.
+CLASSES = 64
 
 _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[65:91] += 32
@@ -74,7 +79,7 @@ def _sequence(words: np.ndarray) -> np.uint64:
 
 
 def sketches(docs: DataFrame, size: int, text_col: str = "text") -> DataFrame:
-    """``id, text_key, n_shingles, node, left_keys, right_keys`` of every row; no node without words."""
+    """``id, text_key, n_shingles, node, left_keys, right_keys, classes`` of every row; no node without words."""
 
     def work(data: np.ndarray, offsets: np.ndarray) -> list:
         keys, at = shingle_sets(data, offsets, size)
@@ -91,10 +96,13 @@ def sketches(docs: DataFrame, size: int, text_col: str = "text") -> DataFrame:
                 bands[band, full] = key
         lists = pa.array(np.arange(len(n) + 1) * KEYS, pa.int32())
         sides = [pa.ListArray.from_arrays(lists, pa.array(side.T.ravel().view(np.int64))) for side in (bands[:KEYS].copy(), bands[KEYS:].copy())]
-        return [n, pa.array(node, mask=n == 0), *sides]
+        place = np.repeat(np.arange(len(n)), n) * CLASSES + (keys % np.uint64(CLASSES)).astype(np.int64)
+        classes = pa.array(np.bincount(place, minlength=len(n) * CLASSES).astype(np.int32))
+        return [n, pa.array(node, mask=n == 0), *sides, pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * CLASSES, pa.int32()), classes)]
 
     rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    return map_texts(rows, "text", "n_shingles bigint, node bigint, left_keys array<bigint>, right_keys array<bigint>", work, keep_text=False)
+    added = "n_shingles bigint, node bigint, left_keys array<bigint>, right_keys array<bigint>, classes array<int>"
+    return map_texts(rows, "text", added, work, keep_text=False)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -128,22 +136,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col:
     """``doc_id, n_shingles, component_id, kept``, and the row's ``text_key`` and ``group``."""
     rows = written(sketches(docs, size, text_col), "sketches")
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("id", "text_key", "left_keys", "right_keys")).alias("one")
+        F.min(F.struct("id", "text_key", "left_keys", "right_keys", "n_shingles", "classes")).alias("one")
     )
     nodes = written(nodes.select("node", "one.*"), "nodes")
     entries = nodes.select("node", F.explode("left_keys").alias("left"), "right_keys").select(
         "node", F.explode(F.transform("right_keys", lambda right: F.xxhash64("left", right))).alias("entry")
     )
-    heads = entries.groupBy("entry").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    met = entries.join(heads.select(F.bitwise_not("entry").alias("key"), "head"), F.bitwise_not("entry") == F.col("key"))
-    met = written(met.select("entry", "node", "head"), "entries")
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"] for k in range(HEADS)]
+    heads = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.array(*drawn).alias("heads"))
+    heads = heads.where("low < high").select(F.bitwise_not("entry").alias("key"), "heads")
+    met = entries.join(heads, F.bitwise_not("entry") == F.col("key"))
+    met = written(met.select("entry", "node", "heads", F.get("heads", F.lit(0)).alias("head")), "entries")
 
     wanted = met.select("node").distinct().join(nodes.select("node", "id", "text_key"), "node")
     source = docs.select(F.col("doc_id").alias("_id"), F.col(text_col).alias("text"))
     texts = source.join(wanted, F.col("_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key")))
     texts = written(texts.select("node", "text"), "candidate-texts")
 
-    first = met.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    first = met.select("node", F.explode("heads").alias("head")).where("node <> head")
+    first = first.select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()
     links = written(confirmed(first, texts, size, percent), "links")
     parts = components(links)
 
@@ -154,12 +165,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col:
         )
 
     placed = labelled(labelled(met, "node", "part"), "head", "head_part")
-    outside = placed.where("part <> head_part").select("entry", F.col("node").alias("a"), F.col("part").alias("part_a"), "head")
-    others = placed.select(F.bitwise_not("entry").alias("key"), F.col("node").alias("b"), F.col("part").alias("part_b"), F.col("head_part").alias("head_b"))
+    unsettled = placed.where("part <> head_part").select("entry").distinct()
+    facts = nodes.select("node", "n_shingles", "classes")
+    placed = written(placed.drop("heads").join(unsettled, "entry").join(facts, "node"), "unsettled")
+    outside = placed.where("part <> head_part").select("entry", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "n_shingles", "classes")])
+    others = placed.select(
+        F.bitwise_not("entry").alias("key"), *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n_shingles", "classes")], "head_part"
+    )
+    both = F.least("n_shingles_a", "n_shingles_b")
+    total = F.col("n_shingles_a") + F.col("n_shingles_b")
+    common = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    possible = F.when((100 + percent) * both < percent * total, False).otherwise((100 + percent) * common >= percent * total)
     rest = (
-        outside.join(others, (F.bitwise_not("entry") == F.col("key")) & (F.col("part_a") != F.col("part_b")))
-        .where("b <> head AND (part_b = head_b OR a < b)")
-        .select("a", "b")
+        outside.join(
+            others,
+            (F.bitwise_not("entry") == F.col("key"))
+            & (F.col("part_a") != F.col("part_b"))
+            & ((F.col("part_b") == F.col("head_part")) | (F.col("node_a") < F.col("node_b")))
+            & possible,
+        )
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
     parts = components(links.unionByName(written(confirmed(rest, texts, size, percent), "links")))

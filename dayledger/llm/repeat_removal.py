@@ -165,15 +165,13 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     """``text_key, first, last``: starts of repeated strings in ``text_key, text``, from first to last."""
     spot = F.struct("text_key", "start")
     group, equal = Window.partitionBy("following"), Window.partitionBy("following", "content")
+    # The group comes first, so that its shuffle serves both windows.
     found = (
         all_runs(texts)
+        .withColumn("several", F.min("content").over(group) < F.max("content").over(group))
         .withColumns({"low": F.min(spot).over(equal), "high": F.max(spot).over(equal)})
         .withColumns({"one": spot == F.col("low"), "whole": F.col("low") < F.col("high")})
-        .withColumns({
-            "several": F.min("content").over(group) < F.max("content").over(group),
-            "open": ~F.every("whole").over(group),
-            "n": F.sum(F.col("one").cast("int")).over(group),
-        })
+        .withColumns({"open": ~F.every("whole").over(group), "n": F.sum(F.col("one").cast("int")).over(group)})
         .where("whole OR several")
     )
     found = written(
