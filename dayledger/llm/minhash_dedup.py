@@ -166,12 +166,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col:
 
     placed = labelled(labelled(met, "node", "part"), "head", "head_part")
     unsettled = placed.where("part <> head_part").select("entry").distinct()
-    facts = nodes.select("node", "n_shingles", "classes")
+    facts = nodes.select("node", "n_shingles", "classes", "left_keys", "right_keys")
     placed = written(placed.drop("heads").join(unsettled, "entry").join(facts, "node"), "unsettled")
-    outside = placed.where("part <> head_part").select("entry", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "n_shingles", "classes")])
+    columns = ("node", "part", *facts.columns[1:])
+    outside = placed.where("part <> head_part").select("entry", *[F.col(c).alias(f"{c}_a") for c in columns])
     others = placed.select(
-        F.bitwise_not("entry").alias("key"), *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n_shingles", "classes")], "head_part"
+        F.bitwise_not("entry").alias("key"), *[F.col(c).alias(f"{c}_b") for c in columns], "head_part"
     )
+    # A pair that meets in several entries counts in the first one only.
+    left, right = (F.get(F.array_intersect(f"{side}_keys_a", f"{side}_keys_b"), F.lit(0)) for side in ("left", "right"))
     both = F.least("n_shingles_a", "n_shingles_b")
     total = F.col("n_shingles_a") + F.col("n_shingles_b")
     common = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
@@ -182,6 +185,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col:
             (F.bitwise_not("entry") == F.col("key"))
             & (F.col("part_a") != F.col("part_b"))
             & ((F.col("part_b") == F.col("head_part")) | (F.col("node_a") < F.col("node_b")))
+            & (F.col("entry") == F.xxhash64(left, right))
             & possible,
         )
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))

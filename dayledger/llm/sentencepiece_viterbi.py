@@ -34,6 +34,8 @@ from dayledger.llm.text_arrays import mix, place_codes
 SPACE = 0x2581
 _GROW = np.uint64(0x9E3779B97F4A7C15)
 _NO_PIECE = -1
+#: Words whose ids are kept between batches.
+REMEMBERED = 500_000
 
 
 def _char_codes(chars: np.ndarray) -> np.ndarray:
@@ -67,9 +69,10 @@ class PieceModel:
     spelled: np.ndarray
     spelled_at: np.ndarray
     _seen: dict = field(default_factory=dict, repr=False)
+    _words: dict = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_seen": {}}
+        return self.__dict__ | {"_seen": {}, "_words": {}}
 
     @property
     def size(self) -> int:
@@ -242,6 +245,30 @@ class PieceModel:
         out[out >= self.size] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         return out, count
 
+    def _word_ids(self, words: np.ndarray, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids of different words, given by sorted hashes and places: all ids, and where each word's begin and how many they are.
+
+        Words of earlier calls are remembered, up to ``REMEMBERED`` of them.
+        """
+        if len(self._words.get("keys", ())) > REMEMBERED or not self._words:
+            empty = np.zeros(0, np.int64)
+            self._words |= {"keys": np.zeros(0, np.uint64), "begins": empty, "counts": empty, "ids": empty}
+        known = self._words
+        spot = np.searchsorted(known["keys"], words)
+        new = np.ones(len(words), bool)
+        inside = spot < len(known["keys"])
+        new[inside] = known["keys"][spot[inside]] != words[inside]
+        ids, counts = self.segment(chars[_spans(starts[new], lengths[new])], lengths[new])
+        ids, spread = self.spell_out(ids)
+        ends = np.concatenate([[0], np.cumsum(spread)])[np.cumsum(counts)]
+        counts = np.diff(np.append(0, ends))
+        begins = ends - counts + len(known["ids"])
+        for name, values in (("keys", words[new]), ("begins", begins), ("counts", counts)):
+            known[name] = np.insert(known[name], spot[new], values)
+        known["ids"] = np.concatenate([known["ids"], ids])
+        at = np.searchsorted(known["keys"], words)
+        return known["ids"], known["begins"][at], known["counts"][at]
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the offsets of the texts in them."""
         text_chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
@@ -258,13 +285,10 @@ class PieceModel:
         lengths = np.diff(np.append(starts, len(chars)))
         place = np.arange(len(chars)) - np.repeat(starts, lengths)
         hashes = mix(np.add.reduceat(_char_codes(chars) * place_codes(place), starts) + lengths.astype(np.uint64))
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        ids, counts = self.segment(chars[_spans(starts[first], lengths[first])], lengths[first])
-        ids, spread = self.spell_out(ids)
-        ends = np.concatenate([[0], np.cumsum(spread)])[np.cumsum(counts)]
-        counts = np.diff(np.append(0, ends))
+        words, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        ids, begins, counts = self._word_ids(words, chars, starts[first], lengths[first])
         word_ids = counts[which]
-        out = ids[_spans((ends - counts)[which], word_ids)]
+        out = ids[_spans(begins[which], word_ids)]
         sizes = np.zeros(len(offsets), np.int64)
         sizes[filled + 1] = np.add.reduceat(word_ids, np.searchsorted(starts, text_at))
         return out.astype(np.int32), np.cumsum(sizes)
