@@ -329,6 +329,7 @@ def decode_ids(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids", t
     """Rows with the text that their ids stand for; null ids give a null text."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
     kept = rows.drop(text_col)
+    schema = StructType([*kept.schema, StructField(text_col, StringType())])
     place = kept.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,9 +340,9 @@ def decode_ids(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids", t
             data, at = shared.value.decode(ids, np.concatenate([[0], np.cumsum(sizes)]))
             raw = data.tobytes()
             texts = [raw[a:b].decode("utf-8", "replace") if x.is_valid else None for a, b, x in zip(at[:-1], at[1:], lists, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept.columns, text_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField(text_col, StringType())]))
+    return kept.mapInArrow(run, schema)
 
 
 def _beginnings(words: dict[str, int]) -> list[tuple[np.ndarray, np.ndarray]]:
