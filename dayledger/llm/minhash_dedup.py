@@ -43,7 +43,7 @@ KEYS, MINHASHES = 10, 3
 #: Nodes of a table entry that all its nodes are compared with at first.
 HEADS = 4
 #: Classes of shingles, counted to bound the intersection of two sets from above.
-CLASSES = 64
+CLASSES = 256
 
 _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[65:91] += 32
@@ -142,11 +142,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col:
     entries = nodes.select("node", F.explode("left_keys").alias("left"), "right_keys").select(
         "node", F.explode(F.transform("right_keys", lambda right: F.xxhash64("left", right))).alias("entry")
     )
+    shared = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    met = entries.join(shared.select(F.bitwise_not("entry").alias("key")), F.bitwise_not("entry") == F.col("key"))
+    met = written(met.select("entry", "node"), "entries")
     drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"] for k in range(HEADS)]
-    heads = entries.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.array(*drawn).alias("heads"))
-    heads = heads.where("low < high").select(F.bitwise_not("entry").alias("key"), "heads")
-    met = entries.join(heads, F.bitwise_not("entry") == F.col("key"))
-    met = written(met.select("entry", "node", "heads", F.get("heads", F.lit(0)).alias("head")), "entries")
+    heads = met.groupBy("entry").agg(F.array(*drawn).alias("heads")).select(F.bitwise_not("entry").alias("key"), "heads")
+    met = met.join(heads, F.bitwise_not("entry") == F.col("key"))
+    met = written(met.select("entry", "node", "heads", F.get("heads", F.lit(0)).alias("head")), "heads")
 
     wanted = met.select("node").distinct().join(nodes.select("node", "id", "text_key"), "node")
     source = docs.select(F.col("doc_id").alias("_id"), F.col(text_col).alias("text"))
