@@ -68,15 +68,14 @@ def events_by_type_by_dt(curated: DataFrame) -> DataFrame:
     return events_by_type(curated).withColumn("dt", F.col("event_date"))
 
 
-def event_type_share(by_type: DataFrame, daily: DataFrame) -> DataFrame:
-    """Each type's share of its date's curated events; empty dates give no rows."""
-    totals = daily.where(F.col("total_events") > 0).select("event_date", "total_events")
-    return by_type.join(totals, "event_date").select(
-        "event_date",
-        "event_type",
-        "events",
-        (F.col("events").cast("double") / F.col("total_events").cast("double")).alias("share"),
-    )
+def event_type_share(by_type: DataFrame) -> DataFrame:
+    """Each type's share of its date's curated events; empty dates give no rows.
+
+    A date has one row per allowed type, so its total is a window over a few rows.
+    """
+    total = F.sum("events").over(Window.partitionBy("event_date"))
+    share = F.col("events").cast("double") / total.cast("double")
+    return by_type.select("event_date", "event_type", "events", share.alias("share"))
 
 
 def rank_event_types(by_type: DataFrame, event_date: str) -> DataFrame:

@@ -34,7 +34,7 @@ from dayledger.schemas import (
     EVENTS_BY_TYPE_SCHEMA,
 )
 from dayledger.sources.raw import read_raw_jsonl
-from dayledger.sources.storage import completed_dates, path_exists
+from dayledger.sources.storage import completed_dates, has_data_files
 from dayledger.sources.tables import mark_dates_complete, read_dated_table, replace_dates
 
 SUCCESS = "success"
@@ -78,20 +78,12 @@ def _date_frame(spark: SparkSession, dates: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def _flush(spark: SparkSession, layout: Layout, rows: list[dict[str, Any]], buffer: list | None) -> None:
-    if buffer is None:
-        append_audit(spark, layout.audit, rows)
-    else:
-        buffer.extend(rows)
-
-
 def ingest(
     spark: SparkSession,
     layout: Layout,
     dates: Iterable[str],
     force: bool = False,
     raise_on_failure: bool = True,
-    audit_buffer: list | None = None,
 ) -> list[DateResult]:
     """Curate raw dates into the curated table.
 
@@ -101,8 +93,8 @@ def ingest(
     ``event_id``, stamps one ``ingested_at`` for the run and replaces the
     date. All dates to run share one scan and one shuffle.
 
-    Audit rows are appended when the job ends, or collected into
-    ``audit_buffer`` when the caller writes them together with its own.
+    The audit rows are appended before the dates are marked complete, so a
+    stop at any point leaves either a date to run again or its full record.
     """
     dates = _validate_dates(dates)
     run_id = uuid.uuid4().hex
@@ -114,8 +106,8 @@ def ingest(
     to_run: list[str] = []
     for d in dates:
         raw_path = layout.partition(layout.raw, d)
-        if not path_exists(spark, raw_path):
-            err = repr(FileNotFoundError(f"Raw folder not found: {raw_path}"))
+        if not has_data_files(spark, raw_path):
+            err = repr(FileNotFoundError(f"Raw folder not found or without files: {raw_path}"))
             results.append(DateResult(d, "ingest", FAILED, error=err))
             audit.append(
                 audit_row(run_id=run_id, dt=d, job="ingest", status=FAILED, error=err, forced=force,
@@ -143,7 +135,7 @@ def ingest(
                               forced=force, elapsed_seconds=elapsed,
                               input_path=layout.partition(layout.raw, d))
                 )
-            _flush(spark, layout, audit, audit_buffer)
+            append_audit(spark, layout.audit, audit)
             raise
         elapsed = time.time() - t0
         for d in to_run:
@@ -154,7 +146,8 @@ def ingest(
                           elapsed_seconds=elapsed, input_path=layout.partition(layout.raw, d),
                           output_paths=[layout.partition(layout.curated, d)], **c)
             )
-    _flush(spark, layout, audit, audit_buffer)
+    append_audit(spark, layout.audit, audit)
+    mark_dates_complete(spark, layout.curated, to_run)
     failed = [r for r in results if r.status == FAILED]
     if failed and raise_on_failure:
         raise FileNotFoundError(f"Raw folders not found for {[r.dt for r in failed]}")
@@ -179,18 +172,16 @@ def _curate_dates(spark: SparkSession, layout: Layout, dates: list[str], started
             .collect()
         }
         curated = curated_events(dedup_events(parsed.where("_ok").drop("_ok")), ingested_at=started)
-        if len(dates) > 1:
-            # After the dedup shuffle every task holds keys of every date, which
-            # would write one small file per task and date. Rebalancing on dt lets
-            # adaptive execution size each date's files and split a heavy date.
-            curated = curated.hint("rebalance", "dt")
+        # After the dedup shuffle every task holds keys of every date, which
+        # would write one small file per task and date. Rebalancing on dt lets
+        # adaptive execution size each date's files and split a heavy date.
+        curated = curated.hint("rebalance", "dt")
         empty = [d for d in dates if stats.get(d, (0, 0))[1] == 0]
         replace_dates(curated, layout.curated, CURATED_SCHEMA, empty_dates=empty)
     finally:
         parsed.unpersist()
     written = read_dated_table(spark, layout.curated, CURATED_SCHEMA, dates)
     dedup = {r["dt"]: int(r["n"]) for r in written.groupBy("dt").agg(F.count(F.lit(1)).alias("n")).collect()}
-    mark_dates_complete(spark, layout.curated, dates)
     out = {}
     for d in dates:
         raw, valid = stats.get(d, (0, 0))
@@ -209,10 +200,11 @@ def _curate_dates(spark: SparkSession, layout: Layout, dates: list[str], started
 # ---------------------------------------------------------------- aggregate
 
 
-def _metrics_complete(spark: SparkSession, layout: Layout) -> set[str]:
+def _metrics_complete(spark: SparkSession, layout: Layout, curated: dict[str, int]) -> set[str]:
+    """Dates whose metrics are complete and no older than their curated rows."""
     daily = completed_dates(spark, layout.daily_metrics)
     by_type = completed_dates(spark, layout.events_by_type)
-    return set(daily) & set(by_type)
+    return {d for d in daily.keys() & by_type.keys() if min(daily[d], by_type[d]) >= curated.get(d, 0)}
 
 
 def aggregate(
@@ -221,7 +213,6 @@ def aggregate(
     dates: Iterable[str],
     force: bool = False,
     raise_on_failure: bool = True,
-    audit_buffer: list | None = None,
 ) -> list[DateResult]:
     """Build daily metrics and events-by-type rows of curated dates.
 
@@ -235,7 +226,7 @@ def aggregate(
     run_id = uuid.uuid4().hex
     t0 = time.time()
     curated_done = completed_dates(spark, layout.curated)
-    metrics_done = _metrics_complete(spark, layout)
+    metrics_done = _metrics_complete(spark, layout, curated_done)
     outputs = {d: [layout.partition(layout.daily_metrics, d), layout.partition(layout.events_by_type, d)]
                for d in dates}
     results: list[DateResult] = []
@@ -266,7 +257,7 @@ def aggregate(
                 audit.append(audit_row(run_id=run_id, dt=d, job="aggregate", status=FAILED,
                                        error=repr(exc), forced=force, elapsed_seconds=elapsed,
                                        input_path=layout.partition(layout.curated, d)))
-            _flush(spark, layout, audit, audit_buffer)
+            append_audit(spark, layout.audit, audit)
             raise
         elapsed = time.time() - t0
         for d in to_run:
@@ -275,7 +266,9 @@ def aggregate(
             audit.append(audit_row(run_id=run_id, dt=d, job="aggregate", status=SUCCESS, forced=force,
                                    elapsed_seconds=elapsed, input_path=layout.partition(layout.curated, d),
                                    output_paths=outputs[d], **c))
-    _flush(spark, layout, audit, audit_buffer)
+    append_audit(spark, layout.audit, audit)
+    mark_dates_complete(spark, layout.daily_metrics, to_run)
+    mark_dates_complete(spark, layout.events_by_type, to_run)
     failed = [r for r in results if r.status == FAILED]
     if failed and raise_on_failure:
         raise FileNotFoundError(f"Curated dates not complete for {[r.dt for r in failed]}")
@@ -291,8 +284,6 @@ def _build_metrics(spark: SparkSession, layout: Layout, dates: list[str]) -> dic
     replace_dates(daily, layout.daily_metrics, DAILY_METRICS_SCHEMA)
     empty = [r["dt"] for r in daily_rows if r["total_events"] == 0]
     replace_dates(events_by_type_by_dt(curated), layout.events_by_type, EVENTS_BY_TYPE_SCHEMA, empty_dates=empty)
-    mark_dates_complete(spark, layout.daily_metrics, dates)
-    mark_dates_complete(spark, layout.events_by_type, dates)
     return {r["dt"]: {"total_events": int(r["total_events"]), "dau": int(r["dau"])} for r in daily_rows}
 
 
@@ -309,26 +300,24 @@ def refresh(
 
     Metrics are forced for every date whose curation ran, so they never lag
     a new curation. A date whose ingest failed is not aggregated. Raw data is
-    only read. A ``pipeline`` audit row per date records the whole run; the
-    run's ingest, aggregate and pipeline rows are appended together when it
-    ends, whether it succeeds or fails.
+    only read. Each job appends its own audit rows as it ends, and a
+    ``pipeline`` row per date then records the whole run.
     """
     dates = _validate_dates(dates)
     run_id = uuid.uuid4().hex
     t0 = time.time()
-    buffer: list[dict[str, Any]] = []
     try:
-        ing = ingest(spark, layout, dates, force=force, raise_on_failure=False, audit_buffer=buffer)
+        ing = ingest(spark, layout, dates, force=force, raise_on_failure=False)
         ran = [r.dt for r in ing if r.status == SUCCESS]
         skipped = [r.dt for r in ing if r.status == SKIPPED]
         agg: list[DateResult] = []
         if ran:
-            agg += aggregate(spark, layout, ran, force=True, raise_on_failure=False, audit_buffer=buffer)
+            agg += aggregate(spark, layout, ran, force=True, raise_on_failure=False)
         if skipped:
-            agg += aggregate(spark, layout, skipped, force=force, raise_on_failure=False, audit_buffer=buffer)
+            agg += aggregate(spark, layout, skipped, force=force, raise_on_failure=False)
     except Exception as exc:
         elapsed = time.time() - t0
-        append_audit(spark, layout.audit, buffer + [
+        append_audit(spark, layout.audit, [
             audit_row(run_id=run_id, dt=d, job="pipeline", status=FAILED, error=repr(exc),
                       forced=force, elapsed_seconds=elapsed) for d in dates
         ])
@@ -347,7 +336,7 @@ def refresh(
         rows.append(audit_row(run_id=run_id, dt=d, job="pipeline", status=SUCCESS if ok else FAILED,
                               error=None if ok else err, forced=force or i.status == SUCCESS,
                               elapsed_seconds=elapsed, input_path=layout.partition(layout.raw, d)))
-    append_audit(spark, layout.audit, buffer + rows)
+    append_audit(spark, layout.audit, rows)
     if failed:
         raise JobFailed(f"Refresh failed for {failed}", ing + agg)
     return ing + agg

@@ -107,8 +107,7 @@ def events_by_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_type_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and type, the share of the date's curated events."""
-    curated = _curated(spark, tables_dir)
-    return metrics.event_type_share(metrics.events_by_type(curated), metrics.daily_metrics(curated))
+    return metrics.event_type_share(metrics.events_by_type(_curated(spark, tables_dir)))
 
 
 def top_event_types_report(spark: SparkSession, tables_dir: str, event_date: str) -> DataFrame:

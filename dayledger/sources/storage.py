@@ -29,6 +29,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds a file that Spark's readers would read."""
+    fs, jpath = _jvm_path(spark, folder)
+    if not fs.exists(jpath):
+        return False
+    return any(s.isFile() and s.getPath().getName()[0] not in "._" for s in fs.listStatus(jpath))
+
+
 def partition_path(table_root: str, dt: str) -> str:
     return f"{table_root.rstrip('/')}/dt={dt}"
 

@@ -63,7 +63,9 @@ def replace_dates(
     empty = sorted(set(empty_dates))
 
     def clear(d: str) -> None:
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_path(table_root, d))
+        # Without a marker of its own: the caller marks the date once its record is kept.
+        none = spark.createDataFrame([], data_schema).write.mode("overwrite")
+        none.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partition_path(table_root, d))
 
     # Each empty date is its own small job; independent jobs run concurrently.
     if len(empty) <= 1:
