@@ -58,11 +58,34 @@ AUDIT_DOCUMENT = T.StructType(
         ),
         T.StructField("ingest", _NESTED_RESULT),
         T.StructField("aggregate", _NESTED_RESULT),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+
+def is_json_object(text: F.Column) -> F.Column:
+    """Whether a text is one JSON object with nothing before or after it.
+
+    The parser stops at the end of the first value and ignores what follows.
+    Inside an array and inside an object, following text ends up between the
+    value and the closing bracket; no text is valid in both places.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    kind = F.schema_of_variant(F.try_variant_get(in_object, "$.d", "variant"))
+    return F.coalesce(in_array.isNotNull() & kind.startswith("OBJECT"), F.lit(False))
+
+
+def _document(value: F.Column, fields: T.StructType, path: str = "$") -> F.Column:
+    """The fields of a parsed object, each converted on its own; null where it can't be."""
+
+    def read(field: T.StructField) -> F.Column:
+        at = f"{path}.{field.name}"
+        if not isinstance(field.dataType, T.StructType):
+            return F.try_variant_get(value, at, field.dataType.simpleString())
+        inner = F.try_variant_get(value, at, "variant")
+        return F.when(inner.isNotNull() & ~F.is_variant_null(inner), _document(value, field.dataType, at))
+
+    return F.struct(*[read(f).alias(f.name) for f in fields])
 
 
 def _job_of_path(path: F.Column) -> F.Column:
@@ -79,16 +102,13 @@ def parse_captures(captures: DataFrame) -> DataFrame:
         F.min("captured_at").alias("captured_at"),
         F.min("doc_id").alias("first_doc_id"),
     )
-    doc = F.from_json("body", AUDIT_DOCUMENT, _PARSE_OPTIONS)
-    return versions.withColumn("doc", doc).withColumn(
-        "parsed", F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
-    )
+    parsed = versions.withColumns({"_value": F.try_parse_json("body"), "parsed": is_json_object(F.col("body"))})
+    return parsed.withColumn("doc", _document(F.col("_value"), AUDIT_DOCUMENT)).drop("_value")
 
 
 def rejected_captures(captures: DataFrame) -> DataFrame:
     """``doc_id, path`` of every capture whose body is not one valid JSON object."""
-    bad = parse_captures(captures).where(~F.col("parsed")).select("path", "body")
-    return captures.join(bad, ["path", "body"], "left_semi").select("doc_id", "path")
+    return captures.where(~is_json_object(F.col("body"))).select("doc_id", "path")
 
 
 def flatten_versions(parsed: DataFrame) -> DataFrame:
@@ -101,7 +121,7 @@ def flatten_versions(parsed: DataFrame) -> DataFrame:
         d["status"].alias("status"),
         d["reason"].alias("reason"),
         d["error"].alias("error"),
-        F.to_timestamp(d["written_at_utc"]).alias("written_at_utc"),
+        F.try_to_timestamp(d["written_at_utc"]).alias("written_at_utc"),
         F.col("captured_at"),
         d["elapsed_seconds"].alias("elapsed_seconds"),
         d["raw"].alias("raw"),
@@ -209,7 +229,7 @@ def nested_results(parsed: DataFrame) -> DataFrame:
     return (
         runs.select(
             d["dt"].alias("dt"),
-            F.to_timestamp(d["written_at_utc"]).alias("written_at_utc"),
+            F.try_to_timestamp(d["written_at_utc"]).alias("written_at_utc"),
             d["generated_raw"].alias("generated_raw"),
             d["downstream_force"].alias("forced"),
             F.explode(per_job).alias("x"),

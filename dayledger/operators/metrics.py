@@ -100,14 +100,19 @@ def metrics_preview(daily: DataFrame, n: int = 20) -> DataFrame:
 def range_active_users(curated: DataFrame) -> DataFrame:
     """Over all dates: curated rows, distinct users and dates with curated rows.
 
-    Rows are first reduced to distinct ``(dt, user_id)`` pairs, so the two
-    distinct counts run over pairs rather than events.
+    Rows are first reduced to ``(dt, user_id)`` counts. Users and dates are
+    then counted from one row each, both from the same shuffled counts.
     """
     pairs = curated.groupBy("dt", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.agg(
+    # Both sides sum the counts, so that their shuffles are equal and one serves both.
+    per_user = pairs.groupBy("user_id").agg(F.sum("n").alias("n"))
+    per_date = pairs.groupBy("dt").agg(F.sum("n").alias("n"))
+    users = per_user.select(F.lit(0).alias("n"), F.when(F.col("n") > 0, F.col("user_id")).alias("user_id"), F.lit(None).alias("dt"))
+    days = per_date.select("n", F.lit(None).alias("user_id"), "dt")
+    return users.unionByName(days).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_events"),
-        F.count_distinct("user_id").alias("active_users"),
-        F.count_distinct("dt").alias("days"),
+        F.count("user_id").alias("active_users"),
+        F.count("dt").alias("days"),
     )
 
 
@@ -117,10 +122,10 @@ def heavy_users(curated: DataFrame, min_share: float = 0.05) -> DataFrame:
     Output: ``event_date, user_id, events, share``; at most ``1 / min_share``
     users per date. Counts per user are reduced inside each task before the
     shuffle, so one user holding a large share of a date costs no more than
-    any other; the per-date totals joined back hold one row per date.
+    any other; the totals joined back are sums of those counts, one row per date.
     """
     per_user = curated.groupBy("dt", "user_id").agg(F.count(F.lit(1)).alias("events"))
-    totals = curated.groupBy("dt").agg(F.count(F.lit(1)).alias("total_events"))
+    totals = per_user.groupBy("dt").agg(F.sum("events").alias("total_events"))
     share = F.col("events").cast("double") / F.col("total_events").cast("double")
     return (
         per_user.join(totals, "dt")

@@ -97,30 +97,17 @@ def conflicting_duplicates(valid: DataFrame) -> DataFrame:
     ``(user_id, event_type, event_ts)`` combinations (NaN equals NaN) and
     ``users`` distinct users. Exact repeats alone give no row.
 
-    One partially aggregated pass over all valid rows keeps, per key, the
-    smallest and largest value of each payload column; a key conflicts
-    exactly when one of them differs. Only the rows of those keys, usually a
-    small fraction, go through the exact distinct counts.
+    Rows are counted by payload, then by user, then by key, each time with
+    partial sums, so the raw records are read once and no group is gathered.
     """
-    per_key = valid.groupBy("dt", "event_id").agg(
-        *[F.min(c).alias(f"_lo_{c}") for c in ("user_id", "event_type", "event_ts")],
-        *[F.max(c).alias(f"_hi_{c}") for c in ("user_id", "event_type", "event_ts")],
+    per_payload = valid.groupBy("dt", "event_id", "user_id", "event_type", "event_ts").agg(F.count(F.lit(1)).alias("copies"))
+    per_user = per_payload.groupBy("dt", "event_id", "user_id").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("payloads")
     )
-    differs = None
-    for c in ("user_id", "event_type", "event_ts"):
-        d = ~F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
-        differs = d if differs is None else (differs | d)
-    keys = per_key.where(differs).select("dt", "event_id")
-    rows = valid.join(keys, ["dt", "event_id"], "left_semi")
-    per_payload = rows.groupBy("dt", "event_id", "user_id", "event_type", "event_ts").agg(
-        F.count(F.lit(1)).alias("_n")
+    per_key = per_user.groupBy("dt", "event_id").agg(
+        F.sum("copies").alias("copies"), F.sum("payloads").alias("payloads"), F.count("user_id").alias("users")
     )
-    out = per_payload.groupBy("dt", "event_id").agg(
-        F.sum("_n").cast("bigint").alias("copies"),
-        F.count(F.lit(1)).alias("payloads"),
-        F.count_distinct("user_id").alias("users"),
-    )
-    return out.select("dt", "event_id", "copies", "payloads", "users")
+    return per_key.where(F.col("payloads") > 1)
 
 
 def cross_date_duplicates(curated: DataFrame) -> DataFrame:
@@ -170,7 +157,7 @@ def late_files(lines: DataFrame, min_delay_hours: float = 24.0) -> DataFrame:
 
     One row per late ``(dt, file_name)``: the hour from the name, the landing
     time, the delay in hours and the file's line count. Files whose name
-    carries no hour are not reported.
+    carries no possible hour are not reported.
     """
     hour_text = F.regexp_extract("file_name", FILE_HOUR_PATTERN, 1)
     per_file = lines.groupBy("dt", "file_name").agg(
@@ -178,7 +165,7 @@ def late_files(lines: DataFrame, min_delay_hours: float = 24.0) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
     )
     # The hour in the name is UTC; the zone is given so the session zone does not matter.
-    hour = F.to_timestamp(F.when(hour_text != "", F.concat(hour_text, F.lit("Z"))), "yyyyMMdd-HHmmX")
+    hour = F.try_to_timestamp(F.when(hour_text != "", F.concat(hour_text, F.lit("Z"))), F.lit("yyyyMMdd-HHmmX"))
     delay = (F.unix_micros("landed_at") - F.unix_micros("file_hour")) / F.lit(3.6e9)
     return (
         per_file.withColumn("file_hour", hour)

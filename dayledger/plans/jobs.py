@@ -71,6 +71,13 @@ def _validate_dates(dates: Iterable[str]) -> list[str]:
     return out
 
 
+def _is_date(text: str) -> bool:
+    try:
+        return bool(_validate_dates([text]))
+    except ValueError:
+        return False
+
+
 def _date_frame(spark: SparkSession, dates: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in dates], "dt string")
 
@@ -165,27 +172,26 @@ def _curate_dates(spark: SparkSession, layout: Layout, dates: list[str], started
     parsed = read_raw_jsonl(spark, layout.raw, dates).withColumn("_ok", is_valid())
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = {
-            r["dt"]: (int(r["raw"]), int(r["valid"]))
-            for r in parsed.groupBy("dt")
-            .agg(F.count(F.lit(1)).alias("raw"), F.count_if("_ok").alias("valid"))
-            .collect()
-        }
+        # Counted from the raw records, so that rows lost in the curated write show up.
+        per_id = parsed.groupBy("dt", F.when(F.col("_ok"), F.col("event_id")).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+        per_date = per_id.groupBy("dt").agg(
+            F.sum("n").alias("raw"),
+            F.coalesce(F.sum(F.when(F.col("id").isNotNull(), F.col("n"))), F.lit(0)).alias("valid"),
+            F.count("id").alias("dedup"),
+        )
+        stats = {r["dt"]: (r["raw"], r["valid"], r["dedup"]) for r in per_date.collect()}
         curated = curated_events(dedup_events(parsed.where("_ok").drop("_ok")), ingested_at=started)
         # After the dedup shuffle every task holds keys of every date, which
         # would write one small file per task and date. Rebalancing on dt lets
         # adaptive execution size each date's files and split a heavy date.
         curated = curated.hint("rebalance", "dt")
-        empty = [d for d in dates if stats.get(d, (0, 0))[1] == 0]
+        empty = [d for d in dates if stats.get(d, (0, 0, 0))[1] == 0]
         replace_dates(curated, layout.curated, CURATED_SCHEMA, empty_dates=empty)
     finally:
         parsed.unpersist()
-    written = read_dated_table(spark, layout.curated, CURATED_SCHEMA, dates)
-    dedup = {r["dt"]: int(r["n"]) for r in written.groupBy("dt").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = {}
     for d in dates:
-        raw, valid = stats.get(d, (0, 0))
-        n = dedup.get(d, 0)
+        raw, valid, n = stats.get(d, (0, 0, 0))
         removed = valid - n
         out[d] = {
             "raw": raw,
@@ -350,8 +356,24 @@ def raw_dates(spark: SparkSession, layout: Layout) -> list[str]:
 
 
 def backfill(spark: SparkSession, layout: Layout, force: bool = False) -> list[DateResult]:
-    """Refresh every date that has raw data, in one run."""
-    return refresh(spark, layout, raw_dates(spark, layout), force=force)
+    """Refresh every date that has raw data, in one run.
+
+    A raw folder whose name holds no date is recorded as failed, and reported
+    once all dates are done.
+    """
+    found = raw_dates(spark, layout)
+    odd = [d for d in found if not _is_date(d)]
+    error = "Raw folder name holds no date"
+    if odd:
+        run_id = uuid.uuid4().hex
+        append_audit(spark, layout.audit, [
+            audit_row(run_id=run_id, dt=d, job="pipeline", status=FAILED, error=error, forced=force,
+                      elapsed_seconds=0.0, input_path=layout.partition(layout.raw, d)) for d in odd
+        ])
+    results = refresh(spark, layout, [d for d in found if d not in odd], force=force)
+    if odd:
+        raise JobFailed(f"{error}: {odd}", results + [DateResult(d, "pipeline", FAILED, error=error) for d in odd])
+    return results
 
 
 def plan_refresh(spark: SparkSession, layout: Layout, dates: Iterable[str]) -> DataFrame:
@@ -370,14 +392,12 @@ def plan_refresh(spark: SparkSession, layout: Layout, dates: Iterable[str]) -> D
     from dayledger.sources.storage import dated_folders
 
     dates = _validate_dates(dates)
-    states = [
-        (d, table, True)
-        for table, root in ((CURATED, layout.curated), (DAILY_METRICS, layout.daily_metrics),
-                            (EVENTS_BY_TYPE, layout.events_by_type))
-        for d in completed_dates(spark, root)
-    ]
+    curated = completed_dates(spark, layout.curated)
+    metrics = _metrics_complete(spark, layout, curated)
+    states = [(d, table, True) for table, done in ((CURATED, curated), (DAILY_METRICS, metrics), (EVENTS_BY_TYPE, metrics))
+              for d in done]
     state_df = spark.createDataFrame(states, "dt string, table string, complete boolean")
-    raw = _date_frame(spark, dated_folders(spark, layout.raw))
+    raw = _date_frame(spark, [d for d in dated_folders(spark, layout.raw) if has_data_files(spark, layout.partition(layout.raw, d))])
     return refresh_actions(_date_frame(spark, dates), raw, state_df)
 
 

@@ -6,6 +6,7 @@ Every table has its own root and is partitioned by the string column ``dt``:
 * ``curated/dt=D/``                   validated, deduplicated events (Parquet)
 * ``metrics/daily_metrics/dt=D/``     one row per date
 * ``metrics/events_by_type/dt=D/``    one row per date and type present
+* ``metrics/user_sketches/dt=D/``     one mergeable sketch of the date's users
 * ``audit/``                          append-only run history
 
 A date folder is complete when it holds a ``_SUCCESS`` marker, written only
@@ -43,6 +44,10 @@ class Layout:
     def events_by_type(self) -> str:
         return self._sub("metrics", "events_by_type")
 
+    @property
+    def user_sketches(self) -> str:
+        return self._sub("metrics", "user_sketches")
+
     @property
     def audit(self) -> str:
         return self._sub("audit")
