@@ -146,7 +146,8 @@ def write_shards(
             out.close()
             store.move(name, f"{root}/{shard:08d}.tokens")
 
-    numbered = sequences.join(first, "part").select((F.col("first") + F.col("place")).alias("number"), "doc_ids", "tokens")
+    # One row per input partition: small enough to send everywhere, so the sequences are shuffled once.
+    numbered = sequences.join(F.broadcast(first), "part").select((F.col("first") + F.col("place")).alias("number"), "doc_ids", "tokens")
     placed = numbered.mapInArrow(place, "slot bigint, doc_ids array<bigint>, tokens binary")
     n_shards = max(1, -(-total // per_shard))
     ranged = placed.repartitionByRange(n_shards, F.floor(F.col("slot") / per_shard)).sortWithinPartitions("slot")
