@@ -196,7 +196,8 @@ class PieceModel:
             real = spot >= 0
             found.append((at[real], np.full(int(real.sum()), size), spot[real]))
         at, size, piece = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(place[at].astype(np.int32), kind="stable")
+        short = np.uint16 if lengths.max(initial=0) < 1 << 16 else np.int64  # 16 bits sort in linear time
+        order = np.argsort(place[at].astype(short), kind="stable")
         at, size, piece = at[order], size[order], piece[order]
         cuts = np.searchsorted(place[at], np.arange(int(lengths.max(initial=0)) + 1))
 

@@ -69,11 +69,14 @@ def token_sequences(docs: DataFrame, model: PieceModel, end_id: int, length: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
-        packer = zstandard.ZstdCompressor(level=5)
+        packer = zstandard.ZstdCompressor()
         tokens, owners = np.zeros(0, width), np.zeros(0, np.int64)
 
         def cut(n: int) -> pa.RecordBatch:
-            ids = [[None if x == _NO_ID else x for x in dict.fromkeys(owners[i * length : (i + 1) * length].tolist())] for i in range(n)]
+            rows = owners[: n * length].reshape(n, -1)
+            opens = np.ones(rows.shape, bool)
+            opens[:, 1:] = rows[:, 1:] != rows[:, :-1]
+            ids = [[None if x == _NO_ID else x for x in dict.fromkeys(row[new].tolist())] for row, new in zip(rows, opens, strict=True)]
             packed = [packer.compress(tokens[i * length : (i + 1) * length].tobytes()) for i in range(n)]
             columns = [pa.array([part] * n, pa.int32()), pa.array(range(place, place + n), pa.int64())]
             return pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int64())), pa.array(packed, pa.binary())], names=names)
