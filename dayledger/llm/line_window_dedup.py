@@ -14,6 +14,8 @@ Defined cases:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,24 @@ def _windows(lines: Column) -> Column:
 
     def window(line: Column, at: Column) -> Column:
         rest = [F.get(lines, at + k) for k in range(1, WINDOW_LINES)]
-        return F.when(F.coalesce(line, *rest).isNotNull(), F.xxhash64(line, *rest))
+        filled = reduce(Column.bitwiseOR, rest, line).bitwiseAND(1) == 1
+        return F.when(filled, F.xxhash64(line, *rest))
 
     return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (WINDOW_LINES - 1), F.lit(0))), window)
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line, odd unless the line is blank.
+
+    It is never null: hashing a window skips nulls, and windows that differ
+    only in where their blank lines are would then be the same.
+    """
+    return F.when(F.trim(line) != "", F.xxhash64(line).bitwiseOR(1)).otherwise(F.xxhash64(line).bitwiseAND(-2))
+
+
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Later occurrences of windows: ``id, text_key, places`` with ascending line numbers from 0."""
-    hashes = F.transform(F.split(text_col, "\n", -1), lambda line: F.when(F.trim(line) != "", F.xxhash64(line)))
+    hashes = F.transform(F.split(text_col, "\n", -1), _line_hash)
     windows = (
         docs.where(F.instr(text_col, "\n") > 0)
         .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), hashes.alias("lines"))

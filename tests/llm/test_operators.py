@@ -87,6 +87,12 @@ def test_passages(docs):
     assert Counter((r.doc_id, r.text, r.n_removed_lines) for r in result.collect() if r.doc_id != 5) == want
 
 
+def test_passages_between_blank_lines_stay(spark):
+    texts = ["\nTitle\nBody\n", "\n\nAlone\n", "\nAlone too\n\n", "first\n\nTwo\nlines\n\nlast", "\n\n\n\n", " \nHead\nline", "\nHead\nline"]
+    rows = remove_repeated_passages(spark.createDataFrame([*enumerate([*texts, texts[0]])], "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {**dict(enumerate(texts)), len(texts): ""}
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     text = 'Mail to ann.b@mail.test or +1 (555) 010-7788, 10.0.0.7, card 4111111111111111, order 4111111111111112. token = "0123456789abcdef0123" Mrs Anna Holm'
