@@ -34,10 +34,20 @@ SECRET = r"[\p{Alnum}_/+-]{16,}"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
-CARD = r"(?<![\d-])[2-6](?:[ -]?\d){12,18}(?!-?\d)"
+CARD = r"[2-6](?:[ -]?\d){12,18}"
 PHONE = r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
-MENTION = rf"\b{TITLE}{NAME}|\b{SECRET_CUE}{SECRET}|{EMAIL}|{IPV4}|{CARD}|{PHONE}"
+MENTION = rf"\b{TITLE}{NAME}|\b{SECRET_CUE}{SECRET}|{EMAIL}|{IPV4}|{PHONE}"
 CUE = rf"^(?:{TITLE}(?=\p{{Lu}})|{SECRET_CUE})"
+#: Digits that may hold a card and other numbers beside it.
+DIGIT_RUN = r"(?<![\d-])\d(?:[ -]?\d){12,}+"
+#: How cards are written, likeliest first; the last takes any grouping, but only a whole run.
+CARD_SHAPES = [
+    r"(?<![\d-])(?=([2-6]\d{3}(?:[ -]\d{4}){3})(?!\d))",
+    r"(?<![\d-])(?=([2-6]\d{3}[ -]\d{6}[ -]\d{4,5})(?!\d))",
+    r"(?<![\d-])(?=([2-6]\d{12,18})(?!\d))",
+    r"(?<![\d-])(?=([2-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{1,3})(?!\d))",
+    rf"(?m)^({CARD})$",
+]
 
 #: Characters of each script and case, which replace one another.
 ALPHABETS = [
@@ -70,13 +80,13 @@ def _only_digits(text: Column) -> Column:
 
 
 def entity_kind(mention: Column) -> Column:
-    """What a mention names; null for a long number that is no card."""
+    """What a mention names."""
     return (
         F.when(mention.rlike(f"^{TITLE}"), F.when(mention.rlike(WOMAN), "woman").otherwise("man"))
         .when(mention.rlike(f"^{SECRET_CUE}"), "secret")
         .when(mention.contains("@"), "email")
         .when(mention.rlike(f"^{IPV4}$"), "ipv4")
-        .when(mention.rlike(f"^{CARD}$"), F.when(_luhn_sum(_only_digits(mention)) % 10 == 0, "card"))
+        .when(mention.rlike(f"^{CARD}$"), "card")
         .otherwise("phone")
     )
 
@@ -133,8 +143,22 @@ def _middle(text: Column) -> Column:
     return F.substr(text, F.lit(2), F.length(text) - 2)
 
 
-def _mentions(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(MENTION), 0)
+def _pattern(text: Column) -> Column:
+    """Pattern of all mentions in a text.
+
+    Only the check digit tells where a card ends and the next number starts,
+    so the cards of the text are found first and named in its pattern.
+    """
+    runs = F.array_join(F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0)), "\n")
+    shaped = F.concat(*[F.regexp_extract_all(runs, F.lit(shape), F.lit(1)) for shape in CARD_SHAPES])
+    cards = F.array_join(F.filter(F.array_distinct(shaped), lambda c: _luhn_sum(_only_digits(c)) % 10 == 0), "|")
+    return F.when(cards != "", F.concat(F.lit(r"(?<![\d-])(?:"), cards, F.lit(rf")(?!\d)|{MENTION}"))).otherwise(MENTION)
+
+
+def _with_mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``pattern`` of each text and its ``mentions``."""
+    found = docs.withColumn("pattern", _pattern(F.col(text_col)))
+    return found.withColumn("mentions", F.regexp_extract_all(text_col, F.col("pattern"), F.lit(0)))
 
 
 def _entity(mention: Column) -> Column:
@@ -143,10 +167,10 @@ def _entity(mention: Column) -> Column:
 
 def redrawn_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``kind, entity, attempt`` of every entity whose first surrogate was taken."""
-    mentions = docs.select(F.explode(F.array_distinct(_mentions(F.col(text_col)))).alias("mention"))
+    texts = docs.select(F.col(text_col).alias("text"))
+    mentions = _with_mentions(texts).select(F.explode(F.array_distinct("mentions")).alias("mention"))
     entities = written(
         mentions.select(entity_kind(F.col("mention")).alias("kind"), _entity(F.col("mention")).alias("entity"))
-        .where("kind IS NOT NULL")
         .distinct(),
         "entities",
     )
@@ -169,8 +193,8 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     redrawn = redrawn_entities(docs, key, text_col)
     attempts = F.create_map().cast("map<string,int>")
     if not redrawn.isEmpty():
-        spots = packed.select(
-            "id", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(_mentions(F.col("text")))).alias("mention")
+        spots = _with_mentions(packed.select("id", "text")).select(
+            "id", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct("mentions")).alias("mention")
         ).select("id", "text_key", F.concat_ws("|", entity_kind(F.col("mention")), _entity(F.col("mention"))).alias("name"))
         again = (
             spots.join(redrawn.select(F.concat_ws("|", "kind", "entity").alias("name"), "attempt"), "name")
@@ -188,17 +212,13 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
         attempt = F.coalesce(F.try_element_at(attempts, F.concat_ws("|", kind, entity)), F.lit(0))
         return F.concat(F.regexp_extract(mention, CUE, 0), surrogate(kind, entity, key, attempt))
 
-    found = packed.withColumns({"mentions": _mentions(F.col("text")), "parts": F.split("text", MENTION, -1)})
+    found = _with_mentions(packed).withColumn("parts", F.split("text", F.col("pattern"), -1))
     found = found.withColumn("surrogates", F.transform("mentions", replaced))
     text = F.array_join(
-        F.zip_with(
-            "parts",
-            F.zip_with("mentions", "surrogates", lambda m, s: F.coalesce(s, m)),
-            lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))),
-        ),
+        F.zip_with("parts", "surrogates", lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))),
         "",
     )
     return found.select(
         *unpack(packed, docs.columns, text_col, F.when(F.size("mentions") > 0, text).otherwise(F.col("text"))),
-        F.coalesce(F.size(F.filter("surrogates", lambda s: s.isNotNull())), F.lit(0)).alias("n_entities"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("mentions")).alias("n_entities"),
     )

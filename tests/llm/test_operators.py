@@ -114,6 +114,21 @@ def test_surrogates_stay_distinct_when_draws_collide(spark):
     assert len({t[1] for t in new}) == len(addresses) and not {t[1] for t in new} & {*addresses}
 
 
+def replaced(spark, *texts: str) -> list[str]:
+    rows = replace_entities(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"), "key").collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_cards_beside_other_numbers(spark):
+    # Made-up payments with the card numbers that issuers publish for tests.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 12/26", f"{card} 250 EUR", f"23 {card} 123", f"{card} 5500 0000 0000 0004", "3782 822463 10005 09/27", f"{card} 10.0.0.7"]
+    new = replaced(spark, *texts, "4111 1111 1111 1112 12/26")
+    for text, kept in zip(new, (r"4.{18} 12/26", r"4.{18} 250 EUR", r"23 4.{18} 123", r"4.{18} 5.{18}", r"3.{16} 09/27", r"4.{18} [\d.]+"), strict=False):
+        assert re.fullmatch(kept, text) and not re.search("1111 1111|0000 0000|822463|10.0.0.7", text), text
+    assert new[-1] == "4111 1111 1111 1112 12/26"
+
+
 def test_repeated_strings(docs, monkeypatch):
     rows = [(r[0], (r[1] or "").encode()) for r in made_up_docs()]
     count = Counter(b[k : k + 200] for _, b in rows for k in range(len(b) - 199))
