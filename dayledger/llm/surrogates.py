@@ -8,7 +8,7 @@ A surrogate depends on the secret key and the entity alone, so one entity has
 one surrogate in all documents, and nobody without the key can compute it. It
 keeps the format: digits stay digits, letters keep case and script, separators
 stay, cards keep a valid check digit, addresses stay valid, and persons get a
-name of the same gender and script.
+name of the same gender and script. Where short surrogates run out, longer ones follow.
 
 Two entities never share a surrogate, and no surrogate is a detected entity of
 the corpus: colliding entities draw again until all differ.
@@ -31,7 +31,7 @@ WOMAN = "^(?:Mrs|Ms|Frau|Mme|Señora|г-жа)"
 NAME = r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 SECRET_CUE = r"(?i:token|secret|password|api_?key)\"?\s{0,2}[=:]\s{0,2}[\"']?"
 SECRET = r"[\p{Alnum}_/+-]{16,}"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N}-]+\.)+[\p{L}\p{M}]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 CARD = r"[2-6](?:[ -]?\d){12,18}"
@@ -58,6 +58,12 @@ ALPHABETS = [
     ("[А-ЯЁ]", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"),
     (r"\p{Lu}", "ÄÉÑÖÜ"),
     (r"\p{Ll}", "äéñöü"),
+    (r"\p{IsHan}", "安北成大东方光海和江金林明南平青山水天文西新星云"),
+    (r"\p{IsArabic}", "ابتثجحدرزسشصطعفقكلمنهوي"),
+    (r"\p{IsHebrew}", "אבגדהוזחטיכלמנסעפצקרשת"),
+    (r"\p{IsDevanagari}", "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह"),
+    (r"\p{N}", "0123456789"),
+    (r"[\p{L}\p{M}]", "abcdefghijklmnopqrstuvwxyz"),
 ]
 #: Syllables of invented names by script, and the ending that marks the gender of each name.
 SYLLABLES = {"latin": "balodimerukanovitesopilaruzemigo", "cyrillic": "балодимерукановитесопиларуземиго"}
@@ -94,6 +100,7 @@ def entity_kind(mention: Column) -> Column:
 def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of an entity that the secret key and the attempt select."""
     draw = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), entity), 512)
+    longer = F.greatest(attempt - 1, F.lit(0))
 
     def number(i: Column) -> Column:
         return F.conv(F.substring(draw, (i % 63) * 2 + 1, F.lit(3)), 16, 10).cast("int")
@@ -110,9 +117,9 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column
     def name(word: Column, script: str, gender: str) -> Column:
         own = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), word), 256)
         syllables = F.transform(
-            F.sequence(F.lit(0), F.lit(3)),
+            F.sequence(F.lit(0), longer + 3),
             lambda i: F.substring(
-                F.lit(SYLLABLES[script]), F.conv(F.substring(own, i * 2 + 1, F.lit(2)), 16, 10).cast("int") % 16 * 2 + 1, F.lit(2)
+                F.lit(SYLLABLES[script]), F.conv(F.substring(own, i % 32 * 2 + 1, F.lit(2)), 16, 10).cast("int") % 16 * 2 + 1, F.lit(2)
             ),
         )
         return F.initcap(F.concat(F.array_join(syllables, ""), F.lit(ENDINGS[script, gender])))
@@ -130,12 +137,12 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column
     return (
         F.when(kind == "woman", person("woman"))
         .when(kind == "man", person("man"))
-        .when(kind == "email", F.concat(redrawn(F.regexp_replace(entity, r"\.\p{L}+$", "")), F.lit(".example")))
+        .when(kind == "email", F.concat(redrawn(F.concat(F.repeat(F.lit("x"), longer), F.regexp_replace(entity, r"\.[\p{L}\p{M}]+$", ""))), F.lit(".example")))
         .when(kind == "ipv4", F.array_join(octets, "."))
         .when(kind == "card", F.concat(card, check.cast("string")))
-        .when(kind == "phone", F.concat(country, redrawn(F.substr(entity, F.length(country) + 1))))
-        .when((kind == "secret") & entity.rlike("^[0-9a-f]{1,128}$"), F.substr(draw, F.lit(1), F.length(entity)))
-        .when(kind == "secret", redrawn(entity))
+        .when(kind == "phone", F.concat(country, redrawn(F.concat(F.substr(entity, F.length(country) + 1), F.repeat(F.lit("0"), longer)))))
+        .when((kind == "secret") & entity.rlike("^[0-9a-f]{1,128}$"), F.substr(draw, F.lit(1), F.length(entity) + longer))
+        .when(kind == "secret", redrawn(F.concat(entity, F.repeat(F.lit("x"), longer))))
     )
 
 

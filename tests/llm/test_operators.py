@@ -129,6 +129,22 @@ def test_cards_beside_other_numbers(spark):
     assert new[-1] == "4111 1111 1111 1112 12/26"
 
 
+def test_addresses_in_letters_without_case(spark):
+    # Made-up addresses.
+    texts = ["李明@qq.com", "李明@例子.公司", "李明@例子.中国", "محمد@mail.test", "דוד@mail.test", "हिन्दी@mail.test", "สมชาย@mail.test"]
+    new = replaced(spark, *texts)
+    assert len({*new}) == len(texts) and all(t.endswith(".example") for t in new)
+    for old, text in zip(texts, new, strict=True):
+        assert old.split("@")[0] not in text
+
+
+def test_surrogates_do_not_run_out(spark):
+    # Made-up addresses: all 676 of one letter on each side, under two endings.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [f"{a}@{b}.{end}" for a in letters for b in letters for end in ("com", "org")]
+    assert len({*replaced(spark, *texts)}) == len(texts)
+
+
 def test_repeated_strings(docs, monkeypatch):
     rows = [(r[0], (r[1] or "").encode()) for r in made_up_docs()]
     count = Counter(b[k : k + 200] for _, b in rows for k in range(len(b) - 199))
