@@ -1,8 +1,9 @@
 """Replaces personal data and secrets by surrogates of the same kind.
 
 Detected: e-mail addresses, IPv4 addresses, payment card numbers (known first
-digit and valid check digit), phone numbers, secret tokens after a word such
-as ``token =``, and persons named after a title such as Mrs or Herr.
+digit and valid check digit), phone numbers, passwords and secret tokens
+after a word such as ``token =``, and persons named after a title such as Mrs
+or Herr.
 
 A surrogate depends on the secret key and the entity alone, so one entity has
 one surrogate in all documents, and nobody without the key can compute it. It
@@ -28,16 +29,30 @@ from dayledger.llm.scratch import written
 #: A mention is a cue, which stays, and the entity after it, which is replaced.
 TITLE = r"(?:Mrs|Mr|Ms|Frau|Herr|Mme|Señora|Señor|г-жа|г-н)\.? "
 WOMAN = "^(?:Mrs|Ms|Frau|Mme|Señora|г-жа)"
-NAME = r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
-SECRET_CUE = r"(?i:token|secret|password|api_?key)\"?\s{0,2}[=:]\s{0,2}[\"']?"
-SECRET = r"[\p{Alnum}_/+-]{16,}"
+#: A word of a name, such as Anna-Maria, McDonald, O'Brien or J., and particles before it.
+NAME_WORD = r"(?:(?:von|van|der|den|de|del|la|di|da|du|le|zu) ){0,3}(?:\p{Lu}\.|\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{Lu}))+)"
+NAME = rf"{NAME_WORD}(?: (?!{TITLE}){NAME_WORD}){{0,4}}"
+#: Ends before a value that isn't only a drawn line.
+ASSIGNED = r"[\"']?\s{0,2}[=:]\s{0,2}[\"']?(?=[_/+=.-]*+[^\s_/+=.\"'-])"
+#: On the same line, since what follows a heading is no password.
+PASSWORD_CUE = rf"(?i:password|passwd|passphrase|pwd)(?![\"'\s=:]{{0,6}}\n){ASSIGNED}"
+#: All up to the closing quote, or one word without the punctuation after it.
+PASSWORD = r"(?:(?<=[\"'])[^\"'\n]{4,100}(?=[\"'])|[^\s\"'<>,;]{3,}[^\s\"'<>,;.:!?)\]}])"
+TOKEN_CUE = rf"(?i:token|secret|password|api[_-]?key){ASSIGNED}"
+#: Shorter tokens hold a digit, which tells them from words; longer ones may have parts.
+TOKEN = r"(?:[\p{Alnum}_/+-]{16,}(?:\.[\p{Alnum}_/+-]{16,})*={0,2}|(?=[\p{Alpha}_/+-]*\d)[\p{Alnum}_/+-]{8,})"
+SECRET_CUE = rf"(?:{PASSWORD_CUE}|{TOKEN_CUE})"
 EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N}-]+\.)+[\p{L}\p{M}]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 CARD = r"[2-6](?:[ -]?\d){12,18}"
-PHONE = r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
-MENTION = rf"\b{TITLE}{NAME}|\b{SECRET_CUE}{SECRET}|{EMAIL}|{IPV4}|{PHONE}"
-CUE = rf"^(?:{TITLE}(?=\p{{Lu}})|{SECRET_CUE})"
+#: With a country code in any grouping; without one as 3-3-4 digits or after an area code with 0.
+PHONE = (
+    rf"(?<![\d\p{{L}}])(?:\+\d(?:[ .()/-]{{0,2}}(?!{IPV4})\d){{7,14}}"
+    r"|(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,4})(?!\d)"
+)
+MENTION = rf"\b{TITLE}{NAME}|(?<![\p{{L}}\p{{N}}])(?:{PASSWORD_CUE}{PASSWORD}|{TOKEN_CUE}{TOKEN})|{EMAIL}|{IPV4}|{PHONE}"
+CUE = rf"^(?:{TITLE}|{SECRET_CUE})"
 #: Digits that may hold a card and other numbers beside it.
 DIGIT_RUN = r"(?<![\d-])\d(?:[ -]?\d){12,}+"
 #: How cards are written, likeliest first; the last takes any grouping, but only a whole run.
@@ -49,6 +64,8 @@ CARD_SHAPES = [
     rf"(?m)^({CARD})$",
 ]
 
+#: Signs in a password that are part of it like letters.
+SYMBOL = r"[^\p{L}\p{M}\p{N}\s_/+=.-]"
 #: Characters of each script and case, which replace one another.
 ALPHABETS = [
     ("[0-9]", "0123456789"),
@@ -141,8 +158,8 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column
         .when(kind == "ipv4", F.array_join(octets, "."))
         .when(kind == "card", F.concat(card, check.cast("string")))
         .when(kind == "phone", F.concat(country, redrawn(F.concat(F.substr(entity, F.length(country) + 1), F.repeat(F.lit("0"), longer)))))
-        .when((kind == "secret") & entity.rlike("^[0-9a-f]{1,128}$"), F.substr(draw, F.lit(1), F.length(entity) + longer))
-        .when(kind == "secret", redrawn(F.concat(entity, F.repeat(F.lit("x"), longer))))
+        .when((kind == "secret") & entity.rlike("^(?=.*[a-f])[0-9a-f]{16,128}$"), F.substr(draw, F.lit(1), F.length(entity) + longer))
+        .when(kind == "secret", redrawn(F.concat(F.regexp_replace(entity, SYMBOL, "x"), F.repeat(F.lit("x"), longer))))
     )
 
 

@@ -145,6 +145,29 @@ def test_surrogates_do_not_run_out(spark):
     assert len({*replaced(spark, *texts)}) == len(texts)
 
 
+@pytest.mark.parametrize(
+    ("text", "left"),
+    [
+        # Made-up personal data and secrets.
+        ("call +44 20 7946 0958 now", r"call \+44 \d\d \d{4} \d{4} now"),
+        ("call +49 30 1234567.", r"call \+49 \d\d \d{7}\."),
+        ("call 020 7946 0958", r"call \d{3} \d{4} \d{4}"),
+        ("password: hunter22.", r"password: [a-z]{6}\d\d\."),
+        ('"db_password": "pass phrase 7"', r'"db_password": "[a-z]{4} [a-z]{6} \d"'),
+        ("Password:\nEnter it. Password: ____", r"Password:\nEnter it\. Password: ____"),
+        ("Mr McDonald left", "Mr [A-Z][a-z]+n left"),
+        ("Mrs Anna-Maria Schmidt left", "Mrs [A-Z][a-z]+na [A-Z][a-z]+na left"),
+        ("Mr John Paul Jones left", "Mr( [A-Z][a-z]+n){3} left"),
+        ("Mrs O'Brien's car", "Mrs [A-Z][a-z]+na's car"),
+        ("Mr Smith Mrs Jones", "Mr [A-Z][a-z]+n Mrs [A-Z][a-z]+na"),
+    ],
+)
+def test_whole_entities_are_found(spark, text, left):
+    (new,) = replaced(spark, text)
+    assert re.fullmatch(left, new), new
+    assert not re.search("7946 0958|1234567|hunter22|phrase|Donald|Anna|Maria|Schmidt|John|Paul|Jones|Brien", new)
+
+
 def test_repeated_strings(docs, monkeypatch):
     rows = [(r[0], (r[1] or "").encode()) for r in made_up_docs()]
     count = Counter(b[k : k + 200] for _, b in rows for k in range(len(b) - 199))
