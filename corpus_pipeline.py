@@ -7,7 +7,7 @@ lost executor or a stopped run costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.llm import line_crf
@@ -37,14 +37,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return without_near_duplicates(docs)
 
 
+def written_position() -> Column:
+    """Place of a row in the sorted table that its Parquet files hold; ascending, with gaps.
+
+    Readers take files by size, so only the number of the writing task, the
+    number of its file and the row's place in that file tell the order.
+    """
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    file = F.coalesce(F.regexp_extract(name, r"-c(\d+)\.", 1).try_cast("long"), F.lit(0))
+    return F.shiftleft(task, 44) + F.shiftleft(file, 32) + F.col("_metadata.row_index")
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents as often as their source's weight asks for, in training order."""
     return training_order(mix_sources(docs)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces texts by token ids."""
-    return encode_texts(docs, piece_model(), keep_text=False)
+    """Replaces texts by token ids and adds ``position``, which ascends in training order."""
+    return encode_texts(docs.withColumn("position", written_position()), piece_model(), keep_text=False)
 
 
 STAGES = [
