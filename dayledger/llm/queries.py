@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.llm import line_crf, ngram_classifier
+from dayledger.llm import language_spans, line_crf, ngram_classifier
 from dayledger.llm.embedding_dedup import near_vectors
 from dayledger.llm.line_window_dedup import remove_repeated_passages
 from dayledger.llm.minhash_dedup import near_duplicates
@@ -88,3 +88,10 @@ def near_vectors_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without strings of 200 bytes that occur elsewhere."""
     return remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), keep_bytes=False).drop("kept_bytes")
+
+
+def languages_identified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = language_spans.identify(docs, language_spans.learn(docs), keep_text=False)
+    return found.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
