@@ -61,6 +61,13 @@ _EDGES = np.array([edge for first, last, _ in _RANGES for edge in (first, last +
 _INSIDE = np.array([0] + [x for *_, number in _RANGES for x in (number, 0)], np.int8)
 
 
+def _script_of(points: np.ndarray) -> np.ndarray:
+    return _INSIDE[np.searchsorted(_EDGES, points, "right")]
+
+
+_ASCII = np.where(np.arange(256) < 0x80, _script_of(np.arange(256)), 0).astype(np.int8)
+
+
 class Words(NamedTuple):
     """Words of some texts: their text, first character, letters, script, and scores or slots."""
 
@@ -83,11 +90,13 @@ def _slots(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np
     """Words, the slot of each letter triple and of each word, and where a word's triples start."""
     begins = (data & 0xC0) != 0x80
     at = np.flatnonzero(begins)
-    padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int32)
-    first, second, third, fourth = (padded[at + k] for k in range(4))
-    points = np.where(first < 0x80, first, np.where(first < 0xE0, (first & 31) << 6 | second & 63, (first & 15) << 12 | (second & 63) << 6 | third & 63))
+    script = _ASCII[data[at]]
+    wide = np.flatnonzero(data[at] >= 0x80)
+    padded = np.append(data, np.zeros(3, np.uint8))
+    first, second, third, fourth = (padded[at[wide] + k].astype(np.int32) for k in range(4))
+    points = np.where(first < 0xE0, (first & 31) << 6 | second & 63, (first & 15) << 12 | (second & 63) << 6 | third & 63)
     points = np.where(first >= 0xF0, (first & 7) << 18 | (second & 63) << 12 | (third & 63) << 6 | fourth & 63, points)
-    script = _INSIDE[np.searchsorted(_EDGES, points, "right")]
+    script[wide] = _script_of(points)
 
     # Words as ranges of characters; none runs from one text into the next.
     letter = script > 0
@@ -152,14 +161,43 @@ def scored_words(languages: Languages, data: np.ndarray, offsets: np.ndarray) ->
     return Words(*(np.concatenate(columns) for columns in zip(*parts, strict=True)))
 
 
-def best_path(scores: np.ndarray, text: np.ndarray, n_texts: int, switch: float = SWITCH) -> np.ndarray:
-    """Language of each word on the likeliest path; texts advance together, word by word."""
-    counts = np.bincount(text, minlength=n_texts)
+def best_path(scores: np.ndarray, text: np.ndarray, switch: float = SWITCH) -> np.ndarray:
+    """Language of each word on the likeliest path through its text.
+
+    Where neighbouring words agree on a language so clearly that two changes
+    would cost less than any other, the path takes it for all of them. What
+    lies between such runs is decided on its own, all stretches at once.
+    """
+    if scores.shape[1] < 2 or not len(scores):
+        return np.zeros(len(scores), np.int64)
+    path = scores.argmax(axis=1)
+    ordered = np.partition(scores, -2, axis=1)
+    lead = (ordered[:, -1] - ordered[:, -2]).astype(np.float64)
+    new_text = np.append(True, text[1:] != text[:-1])
+    runs = np.flatnonzero(new_text | np.append(True, path[1:] != path[:-1]))
+    free = np.repeat(np.add.reduceat(lead, runs) <= 2 * switch, np.diff(np.append(runs, len(path))))
+    low = np.flatnonzero(free & (new_text | np.append(True, ~free[:-1])))
+    high = np.flatnonzero(free & (np.append(new_text[1:], True) | np.append(~free[1:], True))) + 1
+    # Each stretch takes in the settled words beside it.
+    opened, closed = ~new_text[low], ~np.append(new_text, True)[high]
+    counts = high - low + opened + closed
+    first = np.cumsum(counts) - counts
+    at = np.repeat(low - opened - first, counts) + np.arange(int(counts.sum()))
+    taken = scores[at].astype(np.float64)
+    settled = ~free[at]
+    taken[settled] = np.where(np.arange(scores.shape[1]) == path[at[settled], None], 0, -1e9)
+    found = _viterbi(taken, first, counts, switch)
+    path[at[~settled]] = found[~settled]
+    return path
+
+
+def _viterbi(scores: np.ndarray, first: np.ndarray, counts: np.ndarray, switch: float) -> np.ndarray:
+    """Best labels of stretches given by their first word and length; all advance together, word by word."""
     order = np.argsort(-counts, kind="stable")
-    first, counts = (np.cumsum(counts) - counts)[order], counts[order]
-    longest = int(counts[0]) if n_texts else 0
+    first, counts = first[order], counts[order]
+    longest = int(counts[0]) if len(counts) else 0
     active = np.searchsorted(-counts, -np.arange(longest), "left")
-    best, stays, leader = scores.astype(np.float64), np.ones(scores.shape, bool), np.zeros(len(scores), np.int16)
+    best, stays, leader = scores, np.ones(scores.shape, bool), np.zeros(len(scores), np.int64)
     for t in range(1, longest):
         here = first[: active[t]] + t
         before = best[here - 1]
@@ -167,9 +205,8 @@ def best_path(scores: np.ndarray, text: np.ndarray, n_texts: int, switch: float
         leader[here - 1] = before.argmax(axis=1)
         stays[here] = before >= top - switch
         best[here] += np.maximum(before, top - switch) - top
-    path = np.zeros(len(scores), np.int16)
-    full = counts > 0
-    last = first[full] + counts[full] - 1
+    path = np.zeros(len(scores), np.int64)
+    last = first + counts - 1
     path[last] = best[last].argmax(axis=1)
     for t in range(longest - 1, 0, -1):
         here = first[: active[t]] + t
@@ -187,8 +224,10 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Counts letter triples and words in labelled documents outside the held-out quarter."""
     known = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").cast("string").alias("lang"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("id"))
-    totals = known.groupBy("lang").count().withColumnRenamed("lang", "name")
-    chosen = known.join(totals, F.col("lang") == F.col("name")).where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < limit / F.col("count"))
+    # One row per language, so that the texts themselves are read once and not moved.
+    shares = [F.lit(x) for row in known.groupBy("lang").count().collect() for x in (row["lang"], min(1.0, limit / row["count"]))]
+    share = F.element_at(F.create_map(*shares), F.col("lang")) if shares else F.lit(0.0)
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -233,7 +272,7 @@ def identify(docs: DataFrame, languages: Languages, id_col: str = "doc_id", text
         if not languages.names:
             return [np.full(n, -1), np.zeros(n), *[pa.array([[]] * n, pa.list_(pa.int64()))] * 3]
         words = scored_words(languages, data, offsets)
-        path = best_path(words.found, words.text, n)
+        path = best_path(words.found, words.text)
         size = len(languages.names)
         letters = np.bincount(words.text * size + path, weights=words.letters, minlength=n * size).reshape(n, size)
         total = letters.sum(axis=1)

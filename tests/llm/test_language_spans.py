@@ -70,14 +70,16 @@ def test_nothing_to_learn_from(spark):
 
 def test_path_against_all_paths():
     draw = np.random.default_rng(6)
-    lengths = [4, 0, 6, 1]
-    text = np.repeat(np.arange(4), lengths)
-    scores = -draw.random((len(text), 3)) * 5
-    path = best_path(scores, text, 4, switch=2.0)
+    lengths = draw.integers(0, 9, 60)
+    text = np.repeat(np.arange(60), lengths)
+    # Some words are clear, so that settled runs occur at the start, in the middle and at the end.
+    scores = -draw.random((len(text), 3)) * np.where(draw.random((len(text), 1)) < 0.5, 1, 6)
+    scores -= scores.max(axis=1, keepdims=True)
+    path = best_path(scores, text, switch=1.0)
 
     def value(labels, rows) -> float:
-        return sum(row[k] for row, k in zip(rows, labels, strict=True)) - 2.0 * sum(a != b for a, b in itertools.pairwise(labels))
+        return sum(row[k] for row, k in zip(rows, labels, strict=True)) - sum(a != b for a, b in itertools.pairwise(labels))
 
-    for n in (0, 2, 3):
+    for n in {*text.tolist()}:
         rows = scores[text == n]
         assert np.isclose(value(path[text == n], rows), max(value(p, rows) for p in itertools.product(range(3), repeat=len(rows))))
