@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.functions.columns import ratio_or_zero
+from dayledger.functions.json_keys import json_type, marked_objects, unmarked
 from dayledger.functions.json_lines import all_fields_null, is_blank_line, records_of_line
 from dayledger.operators.validation import (
     BAD_TYPE,
@@ -22,7 +23,7 @@ from dayledger.operators.validation import (
     reject_reason,
     type_is_allowed,
 )
-from dayledger.schemas import INGEST_STATS_COLUMNS, RAW_RECORD
+from dayledger.schemas import INGEST_STATS_COLUMNS, RAW_FIELDS, RAW_RECORD
 
 
 def _report_dates(per_date: DataFrame, dates: DataFrame | None, count_cols: list[str]) -> DataFrame:
@@ -185,3 +186,19 @@ __all__ = [
     "reject_counts_by_rule",
     "with_dup_rate",
 ]
+
+
+def raw_key_profile(lines: DataFrame) -> DataFrame:
+    """Per date: which keys raw records hold at their top level, with which types of value.
+
+    Output: ``dt, key, json_type, records, in_schema``. Keys are compared as
+    written, so a key in another letter case, which the fixed schema reads as
+    null, has a row of its own. A record counts once for each key and type.
+    """
+    records = lines.select("dt", F.explode(marked_objects("line")).alias("record"))
+    pairs = F.transform(
+        F.map_entries("record"), lambda e: F.struct(unmarked(e["key"]).alias("key"), json_type(e["value"]).alias("json_type"))
+    )
+    found = records.select("dt", F.inline(F.array_distinct(pairs)))
+    counts = found.groupBy("dt", "key", "json_type").agg(F.count(F.lit(1)).alias("records"))
+    return counts.withColumn("in_schema", F.col("key").isin(*RAW_FIELDS))

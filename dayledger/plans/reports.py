@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.operators import audit_history, completeness, metrics, quality
+from dayledger.operators import activity, audit_history, completeness, metrics, quality
 from dayledger.operators.curation import curated_events
 from dayledger.operators.dedup import dedup_events
 from dayledger.operators.validation import (
@@ -142,9 +142,24 @@ def approx_range_active_users_report(spark: SparkSession, tables_dir: str) -> Da
     return metrics.approx_range_active_users(_curated(spark, tables_dir))
 
 
+def user_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's events in sessions that half an hour of inactivity ends."""
+    return activity.user_sessions(valid_events(raw_records(spark, tables_dir)))
+
+
+def user_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each date of first activity come back after each number of days."""
+    return activity.user_retention(valid_events(raw_records(spark, tables_dir)))
+
+
 # ------------------------------------------------------------ data quality
 
 
+def raw_key_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date folder, the keys and value types that raw records hold."""
+    return quality.raw_key_profile(landing_log(spark, tables_dir))
+
+
 def ingest_stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed date, raw, valid and deduplicated counts with the duplicate rate."""
     return quality.ingest_stats(raw_records(spark, tables_dir), _landed_dates(spark, tables_dir))
