@@ -71,7 +71,7 @@ def _validate_dates(dates: Iterable[str]) -> list[str]:
     return out
 
 
-def _is_date(text: str) -> bool:
+def is_date(text: str) -> bool:
     try:
         return bool(_validate_dates([text]))
     except ValueError:
@@ -213,6 +213,12 @@ def _metrics_complete(spark: SparkSession, layout: Layout, curated: dict[str, in
     return {d for d in daily.keys() & by_type.keys() if min(daily[d], by_type[d]) >= curated.get(d, 0)}
 
 
+def outdated_metrics(spark: SparkSession, layout: Layout) -> set[str]:
+    """Curated dates whose metrics are missing or older than their curated rows."""
+    curated = completed_dates(spark, layout.curated)
+    return curated.keys() - _metrics_complete(spark, layout, curated)
+
+
 def aggregate(
     spark: SparkSession,
     layout: Layout,
@@ -362,7 +368,7 @@ def backfill(spark: SparkSession, layout: Layout, force: bool = False) -> list[D
     once all dates are done.
     """
     found = raw_dates(spark, layout)
-    odd = [d for d in found if not _is_date(d)]
+    odd = [d for d in found if not is_date(d)]
     error = "Raw folder name holds no date"
     if odd:
         run_id = uuid.uuid4().hex

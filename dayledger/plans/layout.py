@@ -8,6 +8,9 @@ Every table has its own root and is partitioned by the string column ``dt``:
 * ``metrics/events_by_type/dt=D/``    one row per date and type present
 * ``metrics/user_sketches/dt=D/``     one mergeable sketch of the date's users
 * ``audit/``                          append-only run history
+* ``files/built/dt=D/``               raw files that a date was last built from
+* ``files/listed/``                   raw files found by the run under way
+* ``files/kept/dt=D/``                lines that an erasure leaves, while it runs
 
 A date folder is complete when it holds a ``_SUCCESS`` marker, written only
 after the date's data is in place.
@@ -52,5 +55,17 @@ class Layout:
     def audit(self) -> str:
         return self._sub("audit")
 
+    @property
+    def built_files(self) -> str:
+        return self._sub("files", "built")
+
+    @property
+    def listed_files(self) -> str:
+        return self._sub("files", "listed")
+
+    @property
+    def kept_lines(self) -> str:
+        return self._sub("files", "kept")
+
     def partition(self, table_root: str, dt: str) -> str:
         return f"{table_root.rstrip('/')}/dt={dt}"

@@ -99,6 +99,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("total_events", T.LongType(), True),
         T.StructField("dau", T.LongType(), True),
         T.StructField("events_requested", T.LongType(), True),
+        T.StructField("recovered", T.LongType(), True),
         T.StructField("forced", T.BooleanType(), True),
         T.StructField("input_path", T.StringType(), True),
         T.StructField("output_paths", T.ArrayType(T.StringType()), True),
