@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dayledger.llm.rows import pack, unpack
 
 WINDOW_LINES = 3
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _windows(lines: Column) -> Column:
@@ -36,12 +37,12 @@ def _windows(lines: Column) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line, odd unless the line is blank.
+    """Hash of a line, odd unless the line is blank: empty or nothing but white space.
 
     It is never null: hashing a window skips nulls, and windows that differ
     only in where their blank lines are would then be the same.
     """
-    return F.when(F.trim(line) != "", F.xxhash64(line).bitwiseOR(1)).otherwise(F.xxhash64(line).bitwiseAND(-2))
+    return F.when(F.btrim(line, F.lit(WHITE_SPACE)) != "", F.xxhash64(line).bitwiseOR(1)).otherwise(F.xxhash64(line).bitwiseAND(-2))
 
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

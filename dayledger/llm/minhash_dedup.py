@@ -153,7 +153,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text_col:
     wanted = met.select("node").distinct().join(nodes.select("node", "id", "text_key"), "node")
     source = docs.select(F.col("doc_id").alias("_id"), F.col(text_col).alias("text"))
     texts = source.join(wanted, F.col("_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key")))
-    texts = written(texts.select("node", "text"), "candidate-texts")
+    texts = texts.select("node", "text")
+    if not rows.groupBy("id", "text_key").count().where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["node"])  # else each repeat of a row would be compared with each of another
+    texts = written(texts, "candidate-texts")
 
     first = met.select("node", F.explode("heads").alias("head")).where("node <> head")
     first = first.select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b")).distinct()

@@ -30,7 +30,7 @@ from dayledger.llm.scratch import written
 TITLE = r"(?:Mrs|Mr|Ms|Frau|Herr|Mme|Señora|Señor|г-жа|г-н)\.? "
 WOMAN = "^(?:Mrs|Ms|Frau|Mme|Señora|г-жа)"
 #: A word of a name, such as Anna-Maria, McDonald, O'Brien or J., and particles before it.
-NAME_WORD = r"(?:(?:von|van|der|den|de|del|la|di|da|du|le|zu) ){0,3}(?:\p{Lu}\.|\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{Lu}))+)"
+NAME_WORD = r"(?:(?:von|van|der|den|de|del|la|di|da|du|le|zu) ){0,3}(?:\p{Lu}\.|\p{Lu}(?:[\p{L}\p{M}]++|['’-](?=\p{Lu}))++)"
 NAME = rf"{NAME_WORD}(?: (?!{TITLE}){NAME_WORD}){{0,4}}"
 #: Ends before a value that isn't only a drawn line.
 ASSIGNED = r"[\"']?\s{0,2}[=:]\s{0,2}[\"']?(?=[_/+=.-]*+[^\s_/+=.\"'-])"
@@ -40,9 +40,10 @@ PASSWORD_CUE = rf"(?i:password|passwd|passphrase|pwd)(?![\"'\s=:]{{0,6}}\n){ASSI
 PASSWORD = r"(?:(?<=[\"'])[^\"'\n]{4,100}(?=[\"'])|[^\s\"'<>,;]{3,}[^\s\"'<>,;.:!?)\]}])"
 TOKEN_CUE = rf"(?i:token|secret|password|api[_-]?key){ASSIGNED}"
 #: Shorter tokens hold a digit, which tells them from words; longer ones may have parts.
-TOKEN = r"(?:[\p{Alnum}_/+-]{16,}(?:\.[\p{Alnum}_/+-]{16,})*={0,2}|(?=[\p{Alpha}_/+-]*\d)[\p{Alnum}_/+-]{8,})"
+TOKEN = r"(?:[\p{Alnum}_/+-]{16,}(?:\.[\p{Alnum}_/+-]{16,}+)*+={0,2}|(?=[\p{Alpha}_/+-]*\d)[\p{Alnum}_/+-]{8,})"
 SECRET_CUE = rf"(?:{PASSWORD_CUE}|{TOKEN_CUE})"
-EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N}-]+\.)+[\p{L}\p{M}]{2,}"
+#: A domain has 127 parts at most.
+EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N}-]+\.){1,126}[\p{L}\p{M}]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 CARD = r"[2-6](?:[ -]?\d){12,18}"
@@ -117,6 +118,11 @@ def entity_kind(mention: Column) -> Column:
 def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of an entity that the secret key and the attempt select."""
     draw = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), entity), 512)
+    # As a lambda's argument the draw is made once, not again for every character.
+    return F.get(F.transform(F.array(draw), lambda made: _replacement(kind, entity, key, attempt, made)), F.lit(0))
+
+
+def _replacement(kind: Column, entity: Column, key: str, attempt: Column, draw: Column) -> Column:
     longer = F.greatest(attempt - 1, F.lit(0))
 
     def number(i: Column) -> Column:

@@ -93,6 +93,27 @@ def test_passages_between_blank_lines_stay(spark):
     assert {r.doc_id: r.text for r in rows} == {**dict(enumerate(texts)), len(texts): ""}
 
 
+def test_blank_lines_of_other_white_space_stay(spark):
+    blank = "\r\n\r\n\r\n\t\r\n\v\n \r\n" * 2
+    rows = remove_repeated_passages(spark.createDataFrame([(1, f"one{blank}two"), (2, f"three{blank}four")], "doc_id int, text string")).collect()
+    assert {r.doc_id: r.n_removed_lines for r in rows} == {1: 0, 2: 0}
+
+
+def test_near_copies_of_rows_that_repeat(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words), " ".join([*words[:200], "changed", *words[201:]])]
+    rows = spark.createDataFrame([(i % 2, texts[i % 2]) for i in range(2000)], "doc_id bigint, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(rows).collect()} == {(0, 0), (1, 0)}
+
+
+def test_surrogates_in_very_long_mentions(spark):
+    # Made-up address, token and name, each with very many parts.
+    texts = ["a@" + "bb." * 20_000 + "com", "token = " + ".".join(["0123456789abcdef"] * 3000), "Mr A" + "nn-A" * 5000, "Write to ann@mail.test."]
+    new = replaced(spark, *texts)
+    assert all(a[:40] != b[:40] for a, b in zip(texts, new, strict=True))
+    assert new[1].count(".") == 2999 and new[3].endswith(".example.")
+
+
 def test_surrogates(spark):
     # Made-up personal data.
     text = 'Mail to ann.b@mail.test or +1 (555) 010-7788, 10.0.0.7, card 4111111111111111, order 4111111111111112. token = "0123456789abcdef0123" Mrs Anna Holm'
