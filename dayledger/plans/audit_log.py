@@ -57,3 +57,18 @@ def runs_by_date_and_job(audit: DataFrame) -> DataFrame:
 
     w = Window.partitionBy("dt", "job").orderBy("written_at_utc", "run_id")
     return audit.withColumn("run", F.row_number().over(w).cast("int"))
+
+
+def refresh_records(audit: DataFrame) -> DataFrame:
+    """One row per refresh of a date, with the outcome of both its jobs.
+
+    ``run`` numbers a date's refreshes. ``downstream_force`` tells whether the
+    metrics were forced: by the caller, or since the date was curated anew.
+    Counts are null where curation was skipped. A failed refresh has its error
+    only; its jobs' own rows have the same ``run_id``.
+    """
+    records = runs_by_date_and_job(audit.where(F.col("job") == "pipeline"))
+    return records.select(
+        "dt", "run", "status", F.when(F.col("status") == "success", F.col("forced")).alias("downstream_force"),
+        "ingest_status", "raw", "valid", "dedup", "dup_rate", "aggregate_status", "error", "run_id",
+    )

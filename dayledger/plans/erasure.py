@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from dayledger.functions.erase_lines import may_name_user, without_user
 from dayledger.plans.jobs import DateResult, aggregate, is_date, outdated_metrics, read_curated, refresh
 from dayledger.plans.layout import Layout
+from dayledger.plans.returning_users import build_set_sketches
+from dayledger.plans.user_sets import build_user_sets
 from dayledger.plans.user_sketches import build_user_sketches
 from dayledger.sources.storage import dated_folders, has_data_files, path_exists
 from dayledger.sources.tables import read_dated_table
@@ -32,8 +34,8 @@ def erase_user(spark: SparkSession, layout: Layout, user_id: int) -> list[DateRe
     """Remove the user's records everywhere; return the results of the dates that were rebuilt.
 
     An event that another user has a valid copy of stays under that user.
-    Erasing again finds nothing and changes nothing. Stored user sketches of
-    rebuilt dates are made anew. Raw lines are read as UTF-8 text.
+    Erasing again finds nothing and changes nothing. Stored user sketches
+    and sets of rebuilt dates are made anew. Raw lines are read as UTF-8 text.
     """
     if path_exists(spark, layout.kept_lines):
         kept = spark.read.schema(KEPT_SCHEMA).parquet(layout.kept_lines).select("dt").distinct().collect()
@@ -59,9 +61,12 @@ def erase_user(spark: SparkSession, layout: Layout, user_id: int) -> list[DateRe
     results = refresh(spark, layout, dates, force=True) if dates else []
     behind = outdated_metrics(spark, layout)
     results += aggregate(spark, layout, behind, force=True) if behind else []
-    stored = dates & {*dated_folders(spark, layout.user_sketches)}
-    if stored:
-        build_user_sketches(spark, layout, stored)
+    for table, build in (
+        (layout.user_sketches, build_user_sketches), (layout.user_sets, build_user_sets), (layout.set_sketches, build_set_sketches)
+    ):
+        stored = dates & {*dated_folders(spark, table)}
+        if stored:
+            build(spark, layout, stored)
     if path_exists(spark, layout.kept_lines):
         spark.createDataFrame([], KEPT_SCHEMA).write.mode("overwrite").partitionBy("dt").parquet(layout.kept_lines)
     return results

@@ -91,6 +91,7 @@ def ingest(
     dates: Iterable[str],
     force: bool = False,
     raise_on_failure: bool = True,
+    run_id: str | None = None,
 ) -> list[DateResult]:
     """Curate raw dates into the curated table.
 
@@ -104,7 +105,7 @@ def ingest(
     stop at any point leaves either a date to run again or its full record.
     """
     dates = _validate_dates(dates)
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     t0 = time.time()
     started = utc_now()
     complete = completed_dates(spark, layout.curated)
@@ -225,6 +226,7 @@ def aggregate(
     dates: Iterable[str],
     force: bool = False,
     raise_on_failure: bool = True,
+    run_id: str | None = None,
 ) -> list[DateResult]:
     """Build daily metrics and events-by-type rows of curated dates.
 
@@ -235,7 +237,7 @@ def aggregate(
     no per-type rows.
     """
     dates = _validate_dates(dates)
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     t0 = time.time()
     curated_done = completed_dates(spark, layout.curated)
     metrics_done = _metrics_complete(spark, layout, curated_done)
@@ -313,20 +315,21 @@ def refresh(
     Metrics are forced for every date whose curation ran, so they never lag
     a new curation. A date whose ingest failed is not aggregated. Raw data is
     only read. Each job appends its own audit rows as it ends, and a
-    ``pipeline`` row per date then records the whole run.
+    ``pipeline`` row per date then records the outcome and counts of both. All
+    rows of one refresh share a run id.
     """
     dates = _validate_dates(dates)
     run_id = uuid.uuid4().hex
     t0 = time.time()
     try:
-        ing = ingest(spark, layout, dates, force=force, raise_on_failure=False)
+        ing = ingest(spark, layout, dates, force=force, raise_on_failure=False, run_id=run_id)
         ran = [r.dt for r in ing if r.status == SUCCESS]
         skipped = [r.dt for r in ing if r.status == SKIPPED]
         agg: list[DateResult] = []
         if ran:
-            agg += aggregate(spark, layout, ran, force=True, raise_on_failure=False)
+            agg += aggregate(spark, layout, ran, force=True, raise_on_failure=False, run_id=run_id)
         if skipped:
-            agg += aggregate(spark, layout, skipped, force=force, raise_on_failure=False)
+            agg += aggregate(spark, layout, skipped, force=force, raise_on_failure=False, run_id=run_id)
     except Exception as exc:
         elapsed = time.time() - t0
         append_audit(spark, layout.audit, [
@@ -345,9 +348,10 @@ def refresh(
         err = i.error if i.status == FAILED else (a.error if a is not None else None)
         if not ok:
             failed.append(d)
+        both = {"ingest_status": i.status, "aggregate_status": a.status, **i.counts, **a.counts} if ok else {}
         rows.append(audit_row(run_id=run_id, dt=d, job="pipeline", status=SUCCESS if ok else FAILED,
                               error=None if ok else err, forced=force or i.status == SUCCESS,
-                              elapsed_seconds=elapsed, input_path=layout.partition(layout.raw, d)))
+                              elapsed_seconds=elapsed, input_path=layout.partition(layout.raw, d), **both))
     append_audit(spark, layout.audit, rows)
     if failed:
         raise JobFailed(f"Refresh failed for {failed}", ing + agg)

@@ -7,6 +7,9 @@ Every table has its own root and is partitioned by the string column ``dt``:
 * ``metrics/daily_metrics/dt=D/``     one row per date
 * ``metrics/events_by_type/dt=D/``    one row per date and type present
 * ``metrics/user_sketches/dt=D/``     one mergeable sketch of the date's users
+* ``metrics/user_sets/dt=D/``         the date's exact users as bit sets
+* ``metrics/set_sketches/dt=D/``      a sketch of the date's users that can be intersected
+* ``metrics/delay_sketches/dt=D/``    a sketch of how long the date's records took to arrive
 * ``audit/``                          append-only run history
 * ``files/built/dt=D/``               raw files that a date was last built from
 * ``files/listed/``                   raw files found by the run under way
@@ -51,6 +54,18 @@ class Layout:
     def user_sketches(self) -> str:
         return self._sub("metrics", "user_sketches")
 
+    @property
+    def user_sets(self) -> str:
+        return self._sub("metrics", "user_sets")
+
+    @property
+    def set_sketches(self) -> str:
+        return self._sub("metrics", "set_sketches")
+
+    @property
+    def delay_sketches(self) -> str:
+        return self._sub("metrics", "delay_sketches")
+
     @property
     def audit(self) -> str:
         return self._sub("audit")

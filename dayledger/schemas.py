@@ -103,6 +103,8 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("forced", T.BooleanType(), True),
         T.StructField("input_path", T.StringType(), True),
         T.StructField("output_paths", T.ArrayType(T.StringType()), True),
+        T.StructField("ingest_status", T.StringType(), True),
+        T.StructField("aggregate_status", T.StringType(), True),
     ]
 )
 
