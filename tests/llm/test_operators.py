@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -189,6 +191,45 @@ def test_whole_entities_are_found(spark, text, left):
     assert not re.search("7946 0958|1234567|hunter22|phrase|Donald|Anna|Maria|Schmidt|John|Paul|Jones|Brien", new)
 
 
+def test_later_mentions_of_a_name(spark):
+    # Made-up persons.
+    (new,) = replaced(spark, "Mr John Smith said hi. Smith left, John's dog too. Smithson and smith stay. Mrs Ann Lee; Lee-Ann")
+    john, smith, ann, lee = re.match(r"Mr (\w+) (\w+) said.* Mrs (\w+) (\w+);", new).groups()
+    assert new == f"Mr {john} {smith} said hi. {smith} left, {john}'s dog too. Smithson and smith stay. Mrs {ann} {lee}; Lee-Ann"
+    assert not {john, smith, ann, lee} & {"John", "Smith", "Ann", "Lee"}
+
+
+def test_accounts_and_addresses(spark):
+    # Published example numbers, and made-up ones that fail their check.
+    found = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606", "078-05-1120",
+             "2001:db8:85a3:0:0:8a2e:370:7334", "fe80::1ff:fe23:4567:890a"]
+    left = ["DE89 3704 0044 0532 0131 00", "000-05-1120", "12:30:45", "std::vector", "a::b", "\ufdd0 \ufdd1\ufdd2 \ufdd1\ufdd3\ufdd1"]
+    new = replaced(spark, *(f"see {t}, then" for t in found), *(f"see {t}, then" for t in left))
+    assert new[len(found):] == [f"see {t}, then" for t in left]
+    for old, text in zip(found, new, strict=False):
+        text = text.removeprefix("see ").removesuffix(", then")
+        assert text != old and [c.isalnum() for c in text] == [c.isalnum() for c in old]
+        if old[:2].isupper():
+            plain = text.replace(" ", "")
+            assert text[:2] == old[:2] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        if ":" in old:
+            ipaddress.IPv6Address(text)
+
+
+def test_thousands_of_cards_in_one_text(spark):
+    # Made-up cards.
+    def card(i: int) -> str:
+        digits = f"4{i:014d}"
+        total = sum(sum(divmod(int(d) * (2 - k % 2), 10)) for k, d in enumerate(digits))
+        return f"{digits}{-total % 10}"
+
+    cards = [card(i * 7919) for i in range(16_000)]
+    started = time.monotonic()
+    new = replaced(spark, " ".join(cards), "\n".join(cards))
+    assert time.monotonic() - started < 60
+    assert new[0].split(" ") == new[1].split("\n") and not {*new[0].split(" ")} & {*cards} and len({*new[0].split(" ")}) == len(cards)
+
+
 def test_repeated_strings(docs, monkeypatch):
     rows = [(r[0], (r[1] or "").encode()) for r in made_up_docs()]
     count = Counter(b[k : k + 200] for _, b in rows for k in range(len(b) - 199))
