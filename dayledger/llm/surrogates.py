@@ -50,10 +50,13 @@ EMAIL = r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 CARD = r"[2-6](?:[ -]?\d){12,18}"
+#: Groups of an account number whose check digits are wrong are no phone numbers.
+ACCOUNT_BEFORE = r"(?<![A-Z]{2}\d\d(?: [A-Z\d]{4}){1,7} )"
 #: With a country code in any grouping; without one as 3-3-4 digits or after an area code with 0.
 PHONE = (
     rf"(?<![\d\p{{L}}])(?:\+\d(?:[ .()/-]{{0,2}}(?!{IPV4})\d){{7,14}}"
-    r"|(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,4})(?!\d)"
+    r"|(?:\(\d{2,4}\)|\d{3})[ .-]\d{3}[ .-]\d{4}"
+    rf"|(?=\(?0){ACCOUNT_BEFORE}\(?0\d{{2,4}}\)?[ /-]\d{{3,4}}[ -]?\d{{3,4}})(?!\d)"
 )
 IPV6 = (
     r"(?<![\p{L}\d:.])(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"

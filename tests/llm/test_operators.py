@@ -175,6 +175,7 @@ def test_surrogates_do_not_run_out(spark):
         ("call +44 20 7946 0958 now", r"call \+44 \d\d \d{4} \d{4} now"),
         ("call +49 30 1234567.", r"call \+49 \d\d \d{7}\."),
         ("call 020 7946 0958", r"call \d{3} \d{4} \d{4}"),
+        ("flat SW12 020 7946 0958", r"flat SW12 \d{3} \d{4} \d{4}"),
         ("password: hunter22.", r"password: [a-z]{6}\d\d\."),
         ('"db_password": "pass phrase 7"', r'"db_password": "[a-z]{4} [a-z]{6} \d"'),
         ("Password:\nEnter it. Password: ____", r"Password:\nEnter it\. Password: ____"),
@@ -203,7 +204,7 @@ def test_accounts_and_addresses(spark):
     # Published example numbers, and made-up ones that fail their check.
     found = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606", "078-05-1120",
              "2001:db8:85a3:0:0:8a2e:370:7334", "fe80::1ff:fe23:4567:890a"]
-    left = ["DE89 3704 1144 1532 1101 00", "000-05-1120", "12:30:45", "std::vector", "a::b", "\ufdd0 \ufdd1\ufdd2 \ufdd1\ufdd3\ufdd1"]
+    left = ["DE89 3704 0044 0532 0132 00", "DE89 3704 1144 1532 1101 00", "000-05-1120", "12:30:45", "std::vector", "a::b", "\ufdd0 \ufdd1\ufdd2 \ufdd1\ufdd3\ufdd1"]
     new = replaced(spark, *(f"see {t}, then" for t in found), *(f"see {t}, then" for t in left))
     assert new[len(found):] == [f"see {t}, then" for t in left]
     for old, text in zip(found, new, strict=False):
