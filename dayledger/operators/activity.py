@@ -1,16 +1,18 @@
-"""How users behave over time: sessions and returns.
+"""How users behave over time: sessions, returns, and steps towards a purchase.
 
-Both read valid rows and don't depend on their order, nor on how often a row
-is repeated.
+None of them depends on the order of rows. Sessions and returns read valid rows
+and steps curated ones, so that repeated rows change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Seconds without an event after which the next one starts a new session.
 SESSION_GAP = 1800.0
+# Parts into which one user's clicks are dealt where they have to be searched.
+CLICK_PARTS = 16
 
 
 def user_sessions(valid: DataFrame, gap: float = SESSION_GAP) -> DataFrame:
@@ -80,3 +82,56 @@ def user_retention(valid: DataFrame) -> DataFrame:
         "returned",
         (F.col("returned") / cohort_users).alias("rate"),
     )
+
+
+def purchase_funnel(curated: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per date: users who viewed, then clicked, then purchased.
+
+    Output: ``event_date, viewed, clicked, purchased`` for every ``dt`` in
+    ``dates``. A step counts only if it is later than the one before; other
+    events may lie between them. Rows without a finite time don't count.
+
+    Some click lies between a view and a purchase exactly if one lies between the
+    user's first view and last purchase. The first or the last click of the
+    day mostly settles that. Only for the other users are all clicks searched,
+    in parts, so that no task gets all clicks of a very active user.
+    """
+    # The join would ask for non-null keys in one use only; asked here, both uses share one deduplication.
+    finite = curated.where((F.abs("event_ts") < float("inf")) & F.col("dt").isNotNull() & F.col("user_id").isNotNull())
+
+    def times(event_type: str) -> Column:
+        return F.when(F.col("event_type") == event_type, F.col("event_ts"))
+
+    def between(click: str) -> Column:
+        return (F.col(click) > F.col("first_view")) & (F.col(click) < F.col("last_purchase"))
+
+    users = (
+        finite.groupBy("dt", "user_id")
+        .agg(
+            F.min(times("view")).alias("first_view"),
+            F.min(times("click")).alias("first_click"),
+            F.max(times("click")).alias("last_click"),
+            F.max(times("purchase")).alias("last_purchase"),
+        )
+        .where("first_view IS NOT NULL")
+    )
+    around = "first_click <= first_view AND first_view < last_purchase AND last_purchase <= last_click"
+    searched = users.where(around).select(
+        "dt", "user_id", "first_view", "last_purchase", F.explode(F.sequence(F.lit(0), F.lit(CLICK_PARTS - 1))).alias("part")
+    )
+    clicks = finite.where("event_type = 'click'").select(
+        "dt", "user_id", "event_ts", F.pmod(F.xxhash64("event_id"), F.lit(CLICK_PARTS)).cast("int").alias("part")
+    )
+    found = clicks.join(searched, ["dt", "user_id", "part"]).where(between("event_ts")).select("dt", "user_id").distinct()
+
+    steps = ["viewed", "clicked", "purchased"]
+    none = F.lit(0).cast("bigint")
+    settled = users.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("viewed"),
+        F.count_if(F.col("last_click") > F.col("first_view")).alias("clicked"),
+        F.count_if(between("first_click") | between("last_click")).alias("purchased"),
+    )
+    others = found.groupBy("dt").agg(F.count(F.lit(1)).alias("purchased")).withColumns({"viewed": none, "clicked": none})
+    zeros = dates.select("dt").distinct().withColumns({step: none for step in steps})
+    counts = zeros.unionByName(settled).unionByName(others)
+    return counts.groupBy(F.col("dt").alias("event_date")).agg(*[F.sum(step).alias(step) for step in steps])

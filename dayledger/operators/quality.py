@@ -176,6 +176,26 @@ def late_files(lines: DataFrame, min_delay_hours: float = 24.0) -> DataFrame:
     )
 
 
+def metrics_maturity(valid: DataFrame, dates: DataFrame, days: int = 7) -> DataFrame:
+    """How much of each date's event total had landed by the end of that day and of each day after it.
+
+    Output: ``dt, days_after, total_events, share`` for every ``dt`` in
+    ``dates`` and 0 to ``days`` days. Days end at midnight UTC. ``valid`` has
+    ``landed_at``; an event counts from the first landing of any copy. The
+    share is that of the total over all rows, and null where that is 0. For a
+    date folder whose name is no calendar date nothing has landed in time.
+    """
+    landed = F.floor(F.unix_micros("landed_at") / 86_400_000_000)
+    late = (landed - F.unix_date(F.col("dt").try_cast("date"))).alias("late")
+    events = valid.select("dt", "event_id", late).groupBy("dt", "event_id").agg(F.min("late").alias("late"))
+    totals = events.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("final"), F.array(*[F.count_if(F.col("late") <= n) for n in range(days + 1)]).alias("landed")
+    )
+    landed_by = F.coalesce("landed", F.array_repeat(F.lit(0).cast("bigint"), days + 1))
+    rows = dates.select("dt").distinct().join(totals, "dt", "left").select("dt", "final", F.posexplode(landed_by).alias("days_after", "total_events"))
+    return rows.select("dt", "days_after", "total_events", (F.col("total_events") / F.col("final")).alias("share"))
+
+
 __all__ = [
     "conflicting_duplicates",
     "cross_date_duplicates",
@@ -183,6 +203,7 @@ __all__ = [
     "late_events",
     "late_files",
     "malformed_lines_by_file",
+    "metrics_maturity",
     "reject_counts_by_rule",
     "with_dup_rate",
 ]

@@ -152,6 +152,11 @@ def user_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_retention(valid_events(raw_records(spark, tables_dir)))
 
 
+def purchase_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, how many users viewed, then clicked, then purchased."""
+    return activity.purchase_funnel(_curated(spark, tables_dir), _landed_dates(spark, tables_dir))
+
+
 # ------------------------------------------------------------ data quality
 
 
@@ -190,6 +195,12 @@ def malformed_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.malformed_lines_by_file(landing_log(spark, tables_dir))
 
 
+def metrics_maturity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each date's event total was at the end of that day and of the seven days after it."""
+    lines = landing_log(spark, tables_dir).select("dt", "landed_at", "line")
+    return quality.metrics_maturity(valid_events(parse_raw_lines(lines)), _landed_dates(spark, tables_dir))
+
+
 def late_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw files that landed a day or more after their hour."""
     return quality.late_files(landing_log(spark, tables_dir))

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from dayledger.operators.activity import user_retention, user_sessions
+from dayledger.operators.activity import purchase_funnel, user_retention, user_sessions
 
 EVENTS = "dt string, event_id bigint, user_id bigint, event_type string, event_ts double"
 
@@ -71,6 +71,32 @@ def test_returns_against_plain_python(spark):
     assert result.where("days_after = 0").agg(F.sum("cohort_users")).first()[0] == len(days)
 
 
+def test_steps_to_a_purchase_against_plain_python(spark):
+    draw = random.Random(3)
+    kinds = ["click", "view", "purchase"]
+    # Few different times, so that many are equal; user 0 has most rows.
+    rows = [(f"2025-11-0{draw.randint(1, 3)}", i, draw.choice([0, *range(-30, 60)]), draw.choice(kinds), float(draw.randint(0, 9))) for i in range(900)]
+    rows += [("2025-11-01", 1000 + i, 0, "click", draw.choice([-1.0, 20.0])) for i in range(300)]
+    rows += [("2025-11-04", i, 1, kind, ts) for i, (kind, ts) in enumerate([("click", 0.0), ("view", 1.0), ("click", 2.0), ("purchase", 3.0), ("click", 4.0)])]
+    rows += [("2025-11-05", i, 1, kind, ts) for i, (kind, ts) in enumerate([("click", 0.0), ("view", 1.0), ("purchase", 3.0), ("click", 4.0)])]
+    rows += [("2025-11-06", 1, 1, "view", float("nan")), ("2025-11-06", 2, 1, "click", float("inf"))]
+    want = {}
+    for day in (f"2025-11-0{n}" for n in range(1, 8)):
+        users = defaultdict(lambda: defaultdict(list))
+        for dt, _, user, kind, ts in rows:
+            if dt == day and abs(ts) < float("inf"):
+                users[user][kind].append(ts)
+        viewed = [u for u in users.values() if u["view"]]
+        then = [[c for c in u["click"] if any(v < c for v in u["view"])] for u in viewed]
+        bought = [any(c < p for c in clicks for p in u["purchase"]) for u, clicks in zip(viewed, then, strict=True)]
+        want[day] = (len(viewed), sum(map(bool, then)), sum(bought))
+    assert want["2025-11-04"] == (1, 1, 1) and want["2025-11-05"] == (1, 1, 0) and want["2025-11-06"] == (0, 0, 0)
+    dates = spark.createDataFrame([(day,) for day in want], "dt string")
+    result = purchase_funnel(spark.createDataFrame(rows, EVENTS), dates).collect()
+    assert {r.event_date: (r.viewed, r.clicked, r.purchased) for r in result} == want and len(result) == len(want)
+
+
 def test_no_events(spark):
     none = spark.createDataFrame([], EVENTS)
+    assert purchase_funnel(none, none).collect() == []
     assert user_sessions(none).collect() == [] and user_retention(none).collect() == []
