@@ -33,8 +33,9 @@ from dayledger.llm.scratch import written
 COSINE = 0.98
 #: Vectors that the cells are fitted on, at most.
 SAMPLE = 20_000
-#: Vectors for each cell, about, and the largest number of cells; blocks bound the work beyond.
-PER_CELL, MAX_CELLS = 20_000, 4_096
+#: Vectors for each cell, about, and the least and largest number of cells; blocks bound the work beyond.
+#: More cells mean fewer comparisons, but more cells that a vector near their borders visits.
+PER_CELL, MIN_CELLS, MAX_CELLS = 20_000, 8, 4_096
 BLOCK = 1_024
 
 
@@ -95,7 +96,7 @@ def link_nodes(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
     sizes = np.array([len(v) for v in sample], np.int64)
     length = int(np.bincount(sizes).argmax()) if len(sizes) else 0
     usual = _matrix(sample.filter(pa.array(sizes == length))) if length else np.zeros((0, 1))
-    k = min(MAX_CELLS, -(-n // PER_CELL))
+    k = min(MAX_CELLS, max(MIN_CELLS, -(-n // PER_CELL)))
     centres = spark.sparkContext.broadcast(spherical_kmeans(_unit(usual), k) if len(usual) else usual)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

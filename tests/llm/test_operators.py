@@ -266,7 +266,10 @@ def test_near_duplicates(docs, size):
     assert without_near_duplicates(docs, size).count() == len({*group})
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize(("cells", "block"), [(1, 1024), (12, 1024), (12, 3)])
+def test_near_vectors(spark, monkeypatch, cells, block):
+    monkeypatch.setattr(embedding_dedup, "MIN_CELLS", cells)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     draw = np.random.default_rng(1)
     base = draw.normal(size=(30, 16))
     vectors = np.concatenate([base, base[:10] + 0.04 * draw.normal(size=(10, 16)), base[:10] * 3, base[:5]]).astype(np.float32)
