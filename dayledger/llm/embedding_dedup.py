@@ -113,9 +113,15 @@ def link_nodes(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     schema = StructType([*nodes.schema, StructField("cell", LongType()), StructField("home", BooleanType())])
     members = nodes.mapInArrow(assign, schema)
-    counts = members.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocked = members.join(counts, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    counts = members.groupBy("label", "cell").agg(
+        F.ceil(F.count_if("home") / BLOCK).alias("own"), F.ceil(F.count_if(~F.col("home")) / BLOCK).alias("visiting")
+    )
+    # A cell's own blocks come first. Visitors meet those only; a cell without vectors of its own has nothing to compare.
+    at = F.xxhash64("node")
+    block = F.when(F.col("home"), F.pmod(at, F.col("own"))).otherwise(F.col("own") + F.pmod(at, F.col("visiting")))
+    blocked = members.join(counts.where("own > 0"), ["label", "cell"]).withColumn("block", block)
+    met = F.col("own") + F.when(F.col("home"), F.col("visiting")).otherwise(0)
+    paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
     paired = paired.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
 
     def compare(table: pa.Table) -> pa.Table:
@@ -124,7 +130,6 @@ def link_nodes(nodes: DataFrame, cosine: float = COSINE) -> DataFrame:
         a = np.flatnonzero(block == table["first"][0].as_py())
         b = np.flatnonzero(block == table["second"][0].as_py())
         linked = vectors[a] @ vectors[b].T >= cosine
-        linked &= home[a][:, None] | home[b]
         linked &= node[a][:, None] != node[b]
         links = np.zeros(len(node), np.int64)
         links[a] += linked @ copies[b]
