@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from dayledger.operators.activity import purchase_funnel, user_retention, user_sessions
+from dayledger.operators.dedup import dedup_events
 
 EVENTS = "dt string, event_id bigint, user_id bigint, event_type string, event_ts double"
 
@@ -55,6 +56,13 @@ def test_sessions_read_the_events_once(spark):
     assert "ReusedExchange" in sessions._jdf.queryExecution().executedPlan().toString()
 
 
+def test_steps_to_a_purchase_deduplicate_once(spark):
+    events = spark.createDataFrame(made_up_events(), EVENTS)
+    steps = purchase_funnel(dedup_events(events), events)
+    steps.collect()
+    assert "ReusedExchange" in steps._jdf.queryExecution().executedPlan().toString()
+
+
 def test_returns_against_plain_python(spark):
     draw = random.Random(9)
     first = date(2025, 10, 28)
